@@ -20,11 +20,15 @@ from pathlib import Path
 SQL_DIR = Path(__file__).with_name("sql")
 
 # Cleaned sales: the 13 weak predictors dropped, exact copies removed, the
-# configured null fills applied, rows missing a required attribute dropped.
+# null fills the dictionary configures applied, rows missing a required
+# attribute dropped.
 CLEAN_TRAINING_SALES = """clean_training_sales AS (
-  SELECT * REPLACE (coalesce(Alley, 'NA') AS Alley, coalesce(PoolQC, 'NP') AS PoolQC,
-                    coalesce(Fence, 'NF') AS Fence, coalesce(MiscFeature, 'None') AS MiscFeature,
-                    coalesce(FireplaceQu, 'No FP') AS FireplaceQu)
+  SELECT * REPLACE (
+    coalesce(Alley, (SELECT null_fill FROM column_spec WHERE column_name = 'Alley')) AS Alley,
+    coalesce(PoolQC, (SELECT null_fill FROM column_spec WHERE column_name = 'PoolQC')) AS PoolQC,
+    coalesce(Fence, (SELECT null_fill FROM column_spec WHERE column_name = 'Fence')) AS Fence,
+    coalesce(MiscFeature, (SELECT null_fill FROM column_spec WHERE column_name = 'MiscFeature')) AS MiscFeature,
+    coalesce(FireplaceQu, (SELECT null_fill FROM column_spec WHERE column_name = 'FireplaceQu')) AS FireplaceQu)
   FROM (SELECT DISTINCT * EXCLUDE (MSSubClass, OverallCond, BsmtFinSF2, LowQualFinSF, BsmtHalfBath,
                                    BedroomAbvGr, EnclosedPorch, ThreeSsnPorch, ScreenPorch, PoolArea,
                                    MiscVal, MoSold, YrSold)
