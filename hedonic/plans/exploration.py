@@ -22,6 +22,23 @@ def _raw_tables(inp: Inputs) -> dict[str, DataFrame]:
     return {tables.SALES: inp.sales, tables.SCORING: inp.homes}
 
 
+def clean_training_sales(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Cleaned sales: drop-listed columns removed, exact copies removed, null
+    fills applied, rows missing a required attribute dropped."""
+    return Inputs(spark, data_dir).clean_sales()
+
+
+def align_scoring_schema(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Homes to score, every row, with the training table's column types."""
+    inp = Inputs(spark, data_dir)
+    return cleaning.align_scoring_schema(inp.homes, inp.spec)
+
+
+def prepare_scoring_homes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Scoring rows: aligned types, the same drops and fills, one row per home."""
+    return Inputs(spark, data_dir).scoring_homes()
+
+
 def table_shape(spark: SparkSession, data_dir: str) -> DataFrame:
     """Row and column counts of the raw training and scoring tables."""
     return profiling.table_shape(_raw_tables(Inputs(spark, data_dir)))
