@@ -95,7 +95,12 @@ def safe_corr(y: Column, x: Column) -> Column:
     pairs exist; clamped to [-1, 1] against rounding.
     """
     r = F.try_divide(F.regr_sxy(y, x), F.sqrt(F.regr_sxx(y, x) * F.regr_syy(y, x)))
-    return F.greatest(F.lit(-1.0), F.least(F.lit(1.0), r))
+    return clamp_unit(r)
+
+
+def clamp_unit(c: Column) -> Column:
+    """Clamp to [-1, 1], keeping null (``least``/``greatest`` alone skip nulls)."""
+    return F.when(c.isNotNull(), F.greatest(F.lit(-1.0), F.least(F.lit(1.0), c)))
 
 
 def pair_count(y: Column, x: Column) -> Column:

@@ -19,7 +19,7 @@ import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from hedonic.functions.columns import clean_number, col
+from hedonic.functions.columns import clamp_unit, clean_number, col
 from hedonic.operators.profiling import numeric_values
 
 _SUMS = ("n", "sa", "sb", "saa", "sbb", "sab")
@@ -95,4 +95,4 @@ def pairwise_moments(df: DataFrame, columns: Sequence[str],
             .select("column_a", "column_b",
                     F.coalesce(n, F.lit(0.0)).cast("bigint").alias("pairs"),
                     F.when(n >= 2, co / (n - 1)).alias("covariance"),
-                    F.greatest(F.lit(-1.0), F.least(F.lit(1.0), corr)).alias("correlation")))
+                    clamp_unit(corr).alias("correlation")))

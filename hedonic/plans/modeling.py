@@ -19,7 +19,7 @@ from pyspark.ml.feature import VectorAssembler
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from hedonic.functions.columns import col, integer_columns, unit_hash
+from hedonic.functions.columns import clamp_unit, col, integer_columns, unit_hash
 from hedonic.operators import cleaning, features as feats, models
 from hedonic.plans.common import (
     SPLIT_SEED, Inputs, holdout_part, labelled, training_part)
@@ -368,7 +368,7 @@ def compare_runs(a: DataFrame, b: DataFrame, key: str = KEY, price: str = LABEL)
         F.count_if(pa < 0).alias("negative_a"), F.count_if(pb < 0).alias("negative_b"))
     return one.select(
         F.col("paired").cast("bigint"), F.col("only_a").cast("bigint"), F.col("only_b").cast("bigint"),
-        F.greatest(F.lit(-1.0), F.least(F.lit(1.0), F.col("pearson"))).alias("pearson"),
+        clamp_unit(F.col("pearson")).alias("pearson"),
         "mean_a", "mean_b", F.try_divide(F.col("mean_a"), F.col("mean_b")).alias("ratio_of_means"),
         F.col("a_lower").cast("bigint"), F.col("negative_a").cast("bigint"),
         F.col("negative_b").cast("bigint"))
