@@ -11,7 +11,7 @@ which all other measures follow, so a full profile is a single scan.
 
 from __future__ import annotations
 
-from collections.abc import Iterable, Mapping, Sequence
+from collections.abc import Callable, Iterable, Mapping, Sequence
 
 from pyspark import StorageLevel
 from pyspark.sql import Column, DataFrame, Window
@@ -60,7 +60,7 @@ def _cell_nan(text: bool) -> Column:
     return nan
 
 
-# Per-cell tests, usable in ``count_if``.
+# Per-cell tests over ``cells`` rows, for long-form aggregates.
 def is_null_cell() -> Column:
     return F.col("cell.is_null")
 
@@ -77,18 +77,62 @@ def has_token_cell(token: str) -> Column:
     return F.coalesce(F.col("cell.s").contains(token), F.lit(False))
 
 
-def measure_columns(df: DataFrame, measures: Mapping[str, Column]) -> DataFrame:
-    """One row per column of ``df`` with each measure, a count of cells
-    passing a per-cell test, from one scan and one small shuffle."""
-    counted = cells(df).groupBy("column_name").agg(
-        *[F.count_if(test).alias(name) for name, test in measures.items()])
-    # One row per column: bounded by the schema.
-    return columns_frame(df).join(F.broadcast(counted), "column_name", "left").select(
-        "column_name", "position", "data_type",
-        *[F.coalesce(F.col(m), F.lit(0)).cast("bigint").alias(m) for m in measures])
+# Per-column tests: f(column_name, dtype) -> boolean Column, for wide aggregates.
+def null_test(name: str, dtype: T.DataType) -> Column:
+    return col(name).isNull()
+
+
+def empty_test(name: str, dtype: T.DataType) -> Column:
+    return col(name) == F.lit("") if is_string(dtype) else F.lit(False)
+
+
+def nan_test(read_text: bool = True):
+    """NaN in fractional columns; with ``read_text`` also text reading as NaN."""
+    def test(name: str, dtype: T.DataType) -> Column:
+        if is_fractional(dtype):
+            return F.isnan(col(name))
+        if is_string(dtype) and read_text:
+            return text_nan(col(name))
+        return F.lit(False)
+    return test
+
+
+def token_test(token: str):
+    """Text containing ``token``; numbers never contain one in their decimal text."""
+    def test(name: str, dtype: T.DataType) -> Column:
+        return col(name).contains(token) if is_string(dtype) else F.lit(False)
+    return test
+
 
+def any_row(name: str, dtype: T.DataType) -> Column:
+    return F.lit(True)
 
-def audit_tables(tables: Mapping[str, DataFrame], measure: str, test: Column) -> DataFrame:
+
+def measure_columns(df: DataFrame, measures: Mapping[str, Callable]) -> DataFrame:
+    """One row per column of ``df`` with each measure, a count of values
+    passing a per-column test, all from one scan.
+
+    The counts form a single aggregate with one slot per column and measure:
+    each row updates fixed slots in generated code, each partition sends one
+    row to the final aggregate, and the one-row result is then turned into
+    one row per column.
+    """
+    fields = df.schema.fields
+    aggs = [F.count_if(fn(f.name, f.dataType)).alias(f"c{i}_{m}")
+            for i, f in enumerate(fields) for m, fn in measures.items()]
+    if not aggs:
+        return df.sparkSession.createDataFrame(
+            [], "column_name string, position int, data_type string, "
+                + ", ".join(f"{m} bigint" for m in measures))
+    one = df.agg(*aggs)
+    structs = [F.struct(F.lit(f.name).alias("column_name"), F.lit(i + 1).alias("position"),
+                        F.lit(type_name(f.dataType)).alias("data_type"),
+                        *[F.col(f"c{i}_{m}").cast("bigint").alias(m) for m in measures])
+               for i, f in enumerate(fields)]
+    return one.select(F.explode(F.array(*structs)).alias("r")).select("r.*")
+
+
+def audit_tables(tables: Mapping[str, DataFrame], measure: str, test: Callable) -> DataFrame:
     """One measure for every column of several tables, one scan per table."""
     parts = [measure_columns(df, {measure: test})
              .select(F.lit(name).alias("table_name"), "column_name", measure)
@@ -106,7 +150,7 @@ def audit_null_tokens(df: DataFrame, tokens: Iterable[str] = MISSING_TOKENS) ->
     token in their decimal text and count 0.
     """
     tokens = list(tokens)
-    wide = measure_columns(df, {f"t{j}": has_token_cell(t) for j, t in enumerate(tokens)})
+    wide = measure_columns(df, {f"t{j}": token_test(t) for j, t in enumerate(tokens)})
     structs = [F.struct(F.lit(t).alias("token"), F.col(f"t{j}").alias("hits"))
                for j, t in enumerate(tokens)]
     return (wide.select("column_name", F.explode(F.array(*structs)).alias("r"))
@@ -227,6 +271,42 @@ def exact_quantiles(df: DataFrame, columns: Sequence[str],
                                              * (F.col("v1") - F.col("v0"))).alias("value"))
 
 
+def numeric_stats(df: DataFrame, numeric: Sequence[str]) -> DataFrame:
+    """(column_name, count, mean, stddev, min, max) over values neither null
+    nor NaN, as one wide aggregate turned into one row per column."""
+    types = {f.name: f.dataType for f in df.schema.fields}
+    if not numeric:
+        return df.sparkSession.createDataFrame(
+            [], "column_name string, count bigint, mean double, stddev double, min double, max double")
+    aggs = []
+    for i, c in enumerate(numeric):
+        v = clean_number(col(c), types[c])
+        aggs += [F.count(v).alias(f"c{i}_count"), F.avg(v).alias(f"c{i}_mean"),
+                 F.stddev_samp(v).alias(f"c{i}_stddev"), F.min(v).alias(f"c{i}_min"),
+                 F.max(v).alias(f"c{i}_max")]
+    one = df.agg(*aggs)
+    structs = [F.struct(F.lit(c).alias("column_name"),
+                        *[F.col(f"c{i}_{m}").alias(m) for m in ("count", "mean", "stddev", "min", "max")])
+               for i, c in enumerate(numeric)]
+    return one.select(F.explode(F.array(*structs)).alias("r")).select("r.*")
+
+
+def text_extremes(df: DataFrame, text: Sequence[str]) -> DataFrame:
+    """(column_name, count, min_text, max_text) of text columns, by code point."""
+    if not text:
+        return df.sparkSession.createDataFrame(
+            [], "column_name string, count bigint, min_text string, max_text string")
+    aggs = []
+    for i, c in enumerate(text):
+        aggs += [F.count(col(c)).alias(f"c{i}_count"), F.min(col(c)).alias(f"c{i}_min"),
+                 F.max(col(c)).alias(f"c{i}_max")]
+    one = df.agg(*aggs)
+    structs = [F.struct(F.lit(c).alias("column_name"), F.col(f"c{i}_count").alias("count"),
+                        F.col(f"c{i}_min").alias("min_text"), F.col(f"c{i}_max").alias("max_text"))
+               for i, c in enumerate(text)]
+    return one.select(F.explode(F.array(*structs)).alias("r")).select("r.*")
+
+
 def summary_stats(df: DataFrame) -> DataFrame:
     """Typed summary of every column: count, mean, sample deviation, min,
     exact quartiles and max for numbers; smallest and largest text for text.
@@ -234,16 +314,8 @@ def summary_stats(df: DataFrame) -> DataFrame:
     fields = df.schema.fields
     numeric = [f.name for f in fields if is_numeric(f.dataType)]
     text = [f.name for f in fields if is_string(f.dataType)]
-    stats = numeric_values(df, numeric).groupBy("column_name").agg(
-        F.count("value").alias("count"), F.avg("value").alias("mean"),
-        F.stddev_samp("value").alias("stddev"), F.min("value").alias("min"),
-        F.max("value").alias("max"))
-    text_stats = (df.unpivot([], [col(c).alias(c) for c in text], "column_name", "value")
-                  .groupBy("column_name").agg(F.count("value").alias("count"),
-                                              F.min("value").alias("min_text"),
-                                              F.max("value").alias("max_text"))
-                  if text else df.sparkSession.createDataFrame(
-                      [], "column_name string, count bigint, min_text string, max_text string"))
+    stats = numeric_stats(df, numeric)
+    text_stats = text_extremes(df, text)
     quart = (exact_quantiles(df, numeric)
              .groupBy("column_name").pivot("q", [0.25, 0.5, 0.75]).agg(F.first("value"))
              .toDF("column_name", "p25", "p50", "p75"))
@@ -262,10 +334,7 @@ def describe_numeric(df: DataFrame) -> DataFrame:
     """Count, mean, sample deviation, min and max of every numeric column,
     over values neither null nor NaN."""
     numeric = [f.name for f in df.schema.fields if is_numeric(f.dataType)]
-    stats = numeric_values(df, numeric).groupBy("column_name").agg(
-        F.count("value").alias("count"), F.avg("value").alias("mean"),
-        F.stddev_samp("value").alias("stddev"), F.min("value").alias("min"),
-        F.max("value").alias("max"))
+    stats = numeric_stats(df, numeric)
     names = columns_frame(df).filter(F.col("column_name").isin(numeric))
     return (names.join(F.broadcast(stats), "column_name", "left")
             .select("column_name", F.coalesce("count", F.lit(0)).cast("bigint").alias("count"),

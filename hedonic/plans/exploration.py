@@ -47,19 +47,19 @@ def table_shape(spark: SparkSession, data_dir: str) -> DataFrame:
 def audit_nulls(spark: SparkSession, data_dir: str) -> DataFrame:
     """SQL nulls per column of both raw tables."""
     return profiling.audit_tables(_raw_tables(Inputs(spark, data_dir)), "nulls",
-                                  profiling.is_null_cell())
+                                  profiling.null_test)
 
 
 def audit_empty_strings(spark: SparkSession, data_dir: str) -> DataFrame:
     """Empty strings per column of both raw tables (0 for non-text columns)."""
     return profiling.audit_tables(_raw_tables(Inputs(spark, data_dir)), "empty",
-                                  profiling.is_empty_cell())
+                                  profiling.empty_test)
 
 
 def audit_nans(spark: SparkSession, data_dir: str) -> DataFrame:
     """NaN per column of both raw tables; text columns by their numeric reading."""
     return profiling.audit_tables(_raw_tables(Inputs(spark, data_dir)), "nans",
-                                  profiling.is_nan_cell(read_text=True))
+                                  profiling.nan_test(read_text=True))
 
 
 def audit_null_tokens(spark: SparkSession, data_dir: str,

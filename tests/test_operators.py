@@ -125,7 +125,7 @@ def test_audits_count_by_type(spark):
     df = spark.createDataFrame([("NaN", float("nan"), 1, "NA"), (" nan ", 1.0, None, "NULL"),
                                 ("", None, 2, "None")], "s string, d double, i int, t string")
     nans = {r["column_name"]: r["nans"] for r in
-            profiling.measure_columns(df, {"nans": profiling.is_nan_cell()}).collect()}
+            profiling.measure_columns(df, {"nans": profiling.nan_test()}).collect()}
     assert nans == {"s": 2, "d": 1, "i": 0, "t": 0}
     toks = {(r["column_name"], r["token"]): r["hits"] for r in profiling.audit_null_tokens(df).collect()}
     assert toks[("t", "NA")] == 1 and toks[("t", "NULL")] == 1 and toks[("t", "None")] == 1
