@@ -145,8 +145,10 @@ def transpose_sample(spark: SparkSession, data_dir: str, n: int = 5) -> DataFram
     homes = Inputs(spark, data_dir).homes
     ints = [f.name for f in homes.schema.fields if f.dataType.simpleString() == "int"]
     positions = {f.name: i + 1 for i, f in enumerate(homes.schema.fields)}
-    # n keys: a fixed, tiny broadcast.
-    sample = homes.join(F.broadcast(rows.smallest_keys(homes, n)), KEY).dropDuplicates([KEY])
+    # The n smallest keys (a top-k, n values) become a literal filter that
+    # the Parquet scan can use to skip row groups.
+    keys = [r[KEY] for r in rows.smallest_keys(homes, n).collect()]
+    sample = homes.filter(F.col(KEY).isin(keys)).dropDuplicates([KEY])
     return rows.transpose(sample, KEY, ints, positions)
 
 
