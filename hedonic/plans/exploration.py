@@ -14,7 +14,7 @@ from hedonic.functions.columns import (
 from hedonic.operators import association, cleaning, profiling, rows
 from hedonic.plans.common import Inputs, training_part, with_split
 from hedonic.session import work_folder
-from hedonic.sources import tables
+from hedonic.sources import csv, tables
 from hedonic.sources.tables import KEY, LABEL
 
 
@@ -39,6 +39,18 @@ def prepare_scoring_homes(spark: SparkSession, data_dir: str) -> DataFrame:
     return Inputs(spark, data_dir).scoring_homes()
 
 
+def scan_sales_csv(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
+    """Export the sales as headed CSV and scan them back with the declared schema.
+
+    The scan uses the dictionary's training types, so it reads the files
+    once with no inference pass; the rows come back as exported.
+    """
+    inp = Inputs(spark, data_dir)
+    target = output or f"{work_folder(spark, 'sales_csv')}/home_sales"
+    csv.write_csv(inp.sales, target)
+    return csv.read_csv(spark, target, schema=inp.spec.training_schema())
+
+
 def table_shape(spark: SparkSession, data_dir: str) -> DataFrame:
     """Row and column counts of the raw training and scoring tables."""
     return profiling.table_shape(_raw_tables(Inputs(spark, data_dir)))

@@ -173,3 +173,17 @@ def test_keyed_table_merges_are_idempotent(spark):
     assert once == [(1, 1.0, "r1"), (2, 2.0, "r1"), (3, 30.0, "r2")]
     table.merge(r2.limit(0), "r3", deleted=spark.createDataFrame([(2,)], "Id bigint"))
     assert sorted(r["Id"] for r in table.current().collect()) == [1, 3]
+
+
+def test_csv_scan_keeps_empty_null_and_spaces(spark):
+    from hedonic.sources import csv as csv_source
+    path = f"{work_folder(spark, 'test_csv_scan')}/t"
+    df = spark.createDataFrame([(1, "", " a ", None, float("nan")), (2, 'x,y"z', "b", "NA", 1.5)],
+                               "Id bigint, s string, t string, u string, d double")
+    csv_source.write_csv(df, path)
+    back = sorted(csv_source.read_csv(spark, path, schema=df.schema).collect())
+    assert back[0]["s"] == "" and back[0]["t"] == " a " and back[0]["u"] is None
+    assert math.isnan(back[0]["d"]) and back[1]["s"] == 'x,y"z' and back[1]["u"] == "NA"
+    inferred = csv_source.read_csv(spark, path)
+    assert dict(inferred.dtypes)["Id"] in ("int", "bigint") and dict(inferred.dtypes)["d"] == "double"
+    assert csv_source.read_csv(spark, path, schema=df.schema, null_value="NA").filter("u IS NULL").count() == 2
