@@ -47,10 +47,11 @@ class Inputs:
         return self.table(tables.FEED)
 
     def clean_sales(self) -> DataFrame:
-        return cleaning.clean_training_sales(self.sales, self.spec)
+        """Cleaned sales; the scan is balanced since a wide de-duplication follows."""
+        return cleaning.clean_training_sales(tables.balanced(self.sales), self.spec)
 
     def scoring_homes(self) -> DataFrame:
-        return cleaning.prepare_scoring_homes(self.homes, self.spec)
+        return cleaning.prepare_scoring_homes(tables.balanced(self.homes), self.spec)
 
 
 def with_split(df: DataFrame, seed: int = SPLIT_SEED, fraction: float = TRAIN_FRACTION,

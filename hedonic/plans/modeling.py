@@ -207,7 +207,7 @@ def holdout_metrics_all_models(spark: SparkSession, data_dir: str) -> DataFrame:
 def tune_elastic_net(spark: SparkSession, data_dir: str,
                      reg_params=(0.3, 100.0, 1000.0, 10000.0),
                      mixes=(0.0, 0.5, 0.8, 1.0), folds: int = 3,
-                     parallelism: int = 4) -> DataFrame:
+                     parallelism: int | None = None) -> DataFrame:
     """Cross-validated holdout error of each elastic-net setting.
 
     Folds come from the same key hash as the split (fold = floor(3h)), so a
@@ -216,6 +216,7 @@ def tune_elastic_net(spark: SparkSession, data_dir: str,
     settings of a fold are fitted concurrently.
     """
     p = prepare(spark, data_dir)
+    parallelism = parallelism or max(2, spark.sparkContext.defaultParallelism)
     rows = labelled(p.clean).withColumn(
         "fold", F.floor(unit_hash(F.col(KEY), SPLIT_SEED) * folds).cast("int"))
     grid = [(r, m) for r in reg_params for m in mixes]
@@ -279,10 +280,13 @@ def submit(spark: SparkSession, data_dir: str, model_name: str, root: str | None
     metrics = None
     if model_name == "elastic_net":
         metrics = models.regression_metrics(model.transform(p.holdout_rows))
-    predictions = models.shaped_predictions(model.transform(p.homes), KEY)
+    # Scored once: both writes below read the persisted (Id, price) rows.
+    predictions = models.shaped_predictions(model.transform(p.homes), KEY).persist(
+        StorageLevel.MEMORY_AND_DISK)
     runs_root = f"{root}/runs"
     runs.write_run(predictions, runs_root, model_name, run)
     runs.write_predictions_csv(predictions, f"{root}/csv/{model_name}/{run}")
+    predictions.unpersist()
     stored = runs.read_run(spark, runs_root, model_name, run)
     return Submission(stored, model_path, runs_root, run, metrics)
 

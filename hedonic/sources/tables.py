@@ -40,12 +40,35 @@ def table_path(data_dir: str, name: str) -> str:
 
 
 def read_table(spark: SparkSession, data_dir: str, name: str,
-               schema: T.StructType | None = None) -> DataFrame:
-    """Read one table; with ``schema`` no footer-based inference is needed."""
+               schema: T.StructType | None = None, balance: bool = False) -> DataFrame:
+    """Read one table; with ``schema`` no footer-based inference is needed.
+
+    With ``balance``, a scan that yields fewer partitions than the session's
+    parallelism is spread over that many (see ``balanced``).
+    """
     reader = spark.read
     if schema is not None:
         reader = reader.schema(schema)
-    return reader.parquet(table_path(data_dir, name))
+    df = reader.parquet(table_path(data_dir, name))
+    return balanced(df) if balance else df
+
+
+def balanced(df: DataFrame) -> DataFrame:
+    """Spread a coarse scan over the session's parallelism.
+
+    Parquet splits at row-group boundaries, so a small table stored as one
+    row group is read by a single task and every map-side step after it
+    (hashing, partial aggregation, unpivoting) runs on one core. Large
+    inputs already yield at least as many partitions as there are cores and
+    pass through untouched; only coarse scans get a round-robin exchange.
+    Column pruning and filters still reach the scan below it. Worth it only
+    before heavy per-row work (wide de-duplication, model fitting): the
+    exchange itself costs more than a light scan-and-count saves.
+    """
+    target = df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() < target:
+        return df.repartition(target)
+    return df
 
 
 def spark_type(name: str) -> T.DataType:
