@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from hedonic.functions.columns import (
-    clean_number, col, is_numeric, is_string, numeric_columns, string_columns)
+    clean_number, col, is_numeric, is_string, numeric_columns, string_columns, trimmed)
 from hedonic.operators import association, cleaning, profiling, rows
 from hedonic.plans.common import Inputs, training_part, with_split
 from hedonic.session import work_folder
@@ -295,3 +295,25 @@ def select_by_correlation(spark: SparkSession, data_dir: str, threshold: float =
     """Keep or drop decision for every sales column at a correlation threshold."""
     return association.select_by_correlation(Inputs(spark, data_dir).sales,
                                              threshold=threshold).drop("position")
+
+
+def neighborhood_price_summary(spark: SparkSession, data_dir: str,
+                               rank_error: float = 0.001) -> DataFrame:
+    """Sales and prices per neighbourhood, with spelling variants merged.
+
+    Names are compared trimmed and case-folded, so rare variants of one place
+    count with it; ``spellings`` reports how many stored forms were merged.
+    Exact copies of a sale count once. The median is approximate (rank
+    error ``rank_error``), so one very large neighbourhood never has to be
+    held whole in one task.
+    """
+    sales = Inputs(spark, data_dir).sales.select(KEY, "Neighborhood", LABEL).distinct()
+    named = sales.withColumn("neighborhood", F.lower(trimmed(F.col("Neighborhood"))))
+    accuracy = int(round(10 / rank_error))
+    return (named.groupBy("neighborhood")
+            .agg(F.count(F.lit(1)).alias("sales"),
+                 F.countDistinct("Neighborhood").alias("spellings"),
+                 F.count(LABEL).alias("priced"),
+                 F.avg(LABEL).alias("mean_price"),
+                 F.percentile_approx(LABEL, 0.5, accuracy).cast("double").alias("median_price"),
+                 F.min(LABEL).alias("min_price"), F.max(LABEL).alias("max_price")))

@@ -202,3 +202,23 @@ def test_approx_distinct_within_bound(spark):
 
 def test_drop_nothing_when_rows_complete(edge):
     assert math.isclose(cleaning.drop_incomplete(edge, ["k"]).count(), 5)
+
+
+def test_neighborhood_summary_merges_spellings(spark, small_dir):
+    import pandas as pd
+    from hedonic.plans import exploration
+    got = {r["neighborhood"]: r for r in exploration.neighborhood_price_summary(spark, small_dir).collect()}
+    raw = pd.read_parquet(f"{small_dir}/home_sales.parquet", columns=["Id", "Neighborhood", "SalePrice"])
+    raw = raw.drop_duplicates()
+    raw["key"] = raw["Neighborhood"].str.strip().str.lower()
+    for key, grp in raw.groupby("key", dropna=False):
+        if isinstance(key, float):
+            continue
+        row = got[key]
+        assert row["sales"] == len(grp) and row["spellings"] == grp["Neighborhood"].nunique()
+        assert row["priced"] == grp["SalePrice"].notna().sum()
+        prices = grp["SalePrice"].dropna().sort_values().to_numpy()
+        if len(prices):
+            assert row["mean_price"] == pytest.approx(prices.mean())
+            rank = int(np.searchsorted(prices, row["median_price"], side="right"))
+            assert abs(rank - 0.5 * len(prices)) <= 0.001 * len(prices) + 1
