@@ -202,10 +202,22 @@ def retyped_scoring_columns(inp: Inputs) -> list[str]:
             if spec.scoring_types.get(c) == "string" and spec.training_types[c] in ("int", "bigint")]
 
 
+# The numeric columns homes to score deliver as text, in report order.
+TEXT_DELIVERED_NUMBERS = ("BsmtFinSF1", "BsmtFinSF2", "BsmtUnfSF", "TotalBsmtSF", "GarageCars",
+                          "GarageArea", "BsmtFullBath", "BsmtHalfBath")
+
+
 def cast_text_to_int(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The text-delivered numeric columns of homes to score, converted to int."""
+    """The text-delivered numeric columns of homes to score, converted to int.
+
+    The columns are the scoring table's text columns that the dictionary
+    types as integers in training, reported in ``TEXT_DELIVERED_NUMBERS``
+    order (any others follow in table order).
+    """
     inp = Inputs(spark, data_dir)
-    cols = retyped_scoring_columns(inp)
+    retyped = retyped_scoring_columns(inp)
+    cols = [c for c in TEXT_DELIVERED_NUMBERS if c in retyped]
+    cols += [c for c in retyped if c not in cols]
     return cleaning.cast_text_to_int(inp.homes.select(KEY, *cols), cols)
 
 
