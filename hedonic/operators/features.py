@@ -77,6 +77,13 @@ def indexer(features: FeatureSet) -> StringIndexer:
                          handleInvalid="keep", stringOrderType="frequencyDesc")
 
 
+def numeric_indexer(columns: Sequence[str], suffix: str = "__text_index") -> StringIndexer:
+    """Index integer columns like categories, values compared as decimal
+    text; applying it to a value it never saw is an error."""
+    return StringIndexer(inputCols=list(columns), outputCols=[f"{c}{suffix}" for c in columns],
+                         handleInvalid="error", stringOrderType="frequencyDesc")
+
+
 def assembler(features: FeatureSet, output: str = FEATURES) -> VectorAssembler:
     return VectorAssembler(inputCols=list(features.slots), outputCol=output, handleInvalid="error")
 

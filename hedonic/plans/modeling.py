@@ -21,6 +21,8 @@ from pyspark.sql import functions as F
 
 from hedonic.functions.columns import clamp_unit, col, integer_columns, unit_hash
 from hedonic.operators import cleaning, features as feats, models
+from hedonic.operators import rows as rows_ops
+from hedonic.plans import exploration
 from hedonic.plans.common import (
     SPLIT_SEED, Inputs, holdout_part, labelled, training_part)
 from hedonic.session import checkpoint_root, work_folder
@@ -262,14 +264,18 @@ class Submission:
 
 
 def submit(spark: SparkSession, data_dir: str, model_name: str, root: str | None = None,
-           run: str | None = None) -> Submission:
+           run: str | None = None, validate: bool = True) -> Submission:
     """Fit, save the fitted stages and model, price every home and store the run.
 
     The elastic net is fitted on the training part and evaluated on the
     holdout; the forest is fitted on all cleaned sales with a price. The
     input schema is saved with the model so a later scoring run can refuse
-    mismatched input.
+    mismatched input. Unless ``validate`` is off, both raw tables are first
+    checked against the data dictionary and any missing, unexpected or
+    mistyped column stops the run before fitting.
     """
+    if validate:
+        rows_ops.require_valid(exploration.validation_report(Inputs(spark, data_dir)))
     p = prepare(spark, data_dir)
     root = root or work_folder(spark, "submissions")
     run = run or _run_stamp()
@@ -280,6 +286,7 @@ def submit(spark: SparkSession, data_dir: str, model_name: str, root: str | None
     metrics = None
     if model_name == "elastic_net":
         metrics = models.regression_metrics(model.transform(p.holdout_rows))
+        metrics.coalesce(1).write.mode("overwrite").json(f"{root}/metrics/{model_name}/{run}")
     # Scored once: both writes below read the persisted (Id, price) rows.
     predictions = models.shaped_predictions(model.transform(p.homes), KEY).persist(
         StorageLevel.MEMORY_AND_DISK)

@@ -187,3 +187,25 @@ def test_csv_scan_keeps_empty_null_and_spaces(spark):
     inferred = csv_source.read_csv(spark, path)
     assert dict(inferred.dtypes)["Id"] in ("int", "bigint") and dict(inferred.dtypes)["d"] == "double"
     assert csv_source.read_csv(spark, path, schema=df.schema, null_value="NA").filter("u IS NULL").count() == 2
+
+
+def test_submission_stops_on_dictionary_mismatch(spark, odd_dir):
+    from hedonic.operators.rows import SchemaMismatch
+    with pytest.raises(SchemaMismatch):
+        modeling.submit(spark, odd_dir, "elastic_net")
+
+
+def test_streamed_prices_equal_batch_scoring_of_final_state(spark, small_dir):
+    from hedonic.plans import streams
+    from hedonic.streaming import feed, scoring
+    sub = modeling.submit(spark, small_dir, "elastic_net")
+    homes = modeling.Inputs(spark, small_dir).scoring_homes()
+    model = modeling.load_model(spark, sub.model_path, homes)
+    target = work_folder(spark, "stream_prices")
+    streamed = scoring.score_listing_stream(spark, streams.feed_source(small_dir), target, model, homes)
+    state = feed.ListingState(spark, target, base=homes).current()
+    batch = models.shaped_predictions(model.transform(scoring.listing_features(state, homes)), "Id")
+    joined = streamed.join(batch.withColumnRenamed("SalePrice", "batch_price"), "Id", "full_outer")
+    assert joined.filter(F.col("SalePrice").isNull() | F.col("batch_price").isNull()
+                         | (F.col("SalePrice") != F.col("batch_price"))).count() == 0
+    assert streamed.count() == state.count() > 0

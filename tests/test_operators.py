@@ -222,3 +222,12 @@ def test_neighborhood_summary_merges_spellings(spark, small_dir):
             assert row["mean_price"] == pytest.approx(prices.mean())
             rank = int(np.searchsorted(prices, row["median_price"], side="right"))
             assert abs(rank - 0.5 * len(prices)) <= 0.001 * len(prices) + 1
+
+
+def test_numeric_indexer_agrees_with_table_and_rejects_unseen(spark):
+    df = spark.createDataFrame([(9,), (10,), (2,), (2,), (None,)], "v int")
+    model = feats.numeric_indexer(["v"]).fit(df.na.drop())
+    table = {r["value"]: r["index"] for r in feats.category_index(df, ["v"], as_text=True, spare=False).collect()}
+    assert {label: i for i, label in enumerate(model.labelsArray[0])} == table
+    with pytest.raises(Exception):
+        model.transform(spark.createDataFrame([(7,)], "v int")).collect()
