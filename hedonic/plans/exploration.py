@@ -89,7 +89,7 @@ def profile_raw_sales(spark: SparkSession, data_dir: str, output: str | None = N
     """
     inp = Inputs(spark, data_dir)
     schema = inp.spec.training_schema()
-    sales = tables.read_table(spark, data_dir, tables.SALES, schema=schema)
+    sales = tables.read_table(spark, data_dir, tables.SALES, schema=schema, balance=True)
     profile = profiling.profile_columns(sales)
     target = output or f"{work_folder(spark, 'profile_raw_sales')}/profile"
     profile.coalesce(1).write.mode("overwrite").parquet(target)
@@ -98,7 +98,7 @@ def profile_raw_sales(spark: SparkSession, data_dir: str, output: str | None = N
 
 def summary_stats(spark: SparkSession, data_dir: str) -> DataFrame:
     """Typed summary of every sales column with exact quartiles."""
-    return profiling.summary_stats(Inputs(spark, data_dir).sales)
+    return profiling.summary_stats(tables.balanced(Inputs(spark, data_dir).sales))
 
 
 def describe_stats(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -118,7 +118,7 @@ def approx_summary_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def approx_distinct_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """HyperLogLog distinct estimates of every sales column."""
-    return profiling.approx_distinct(Inputs(spark, data_dir).sales)
+    return profiling.approx_distinct(tables.balanced(Inputs(spark, data_dir).sales))
 
 
 def split_columns_by_type(spark: SparkSession, data_dir: str) -> DataFrame:
