@@ -209,3 +209,17 @@ def test_streamed_prices_equal_batch_scoring_of_final_state(spark, small_dir):
     assert joined.filter(F.col("SalePrice").isNull() | F.col("batch_price").isNull()
                          | (F.col("SalePrice") != F.col("batch_price"))).count() == 0
     assert streamed.count() == state.count() > 0
+
+
+def test_keyed_table_compaction_keeps_the_current_rows(spark):
+    table = runs.KeyedTable(spark, f"{work_folder(spark, 'test_compact')}/t")
+    first = spark.createDataFrame([(1, 1.0), (2, 2.0), (3, 3.0)], "Id bigint, SalePrice float")
+    table.merge(first, "v1")
+    table.merge(spark.createDataFrame([(2, 20.0)], "Id bigint, SalePrice float"), "v2",
+                deleted=spark.createDataFrame([(3,)], "Id bigint"))
+    before = sorted(tuple(r) for r in table.current().collect())
+    table.compact()
+    assert sorted(tuple(r) for r in table.current().collect()) == before == [(1, 1.0), (2, 20.0)]
+    table.merge(spark.createDataFrame([(4, 4.0)], "Id bigint, SalePrice float"), "v3",
+                deleted=spark.createDataFrame([(1,)], "Id bigint"))
+    assert sorted(tuple(r) for r in table.current().collect()) == [(2, 20.0), (4, 4.0)]
