@@ -92,7 +92,7 @@ def profile_raw_sales(spark: SparkSession, data_dir: str, output: str | None = N
     sales = tables.read_table(spark, data_dir, tables.SALES, schema=schema, balance=True)
     profile = profiling.profile_columns(sales)
     target = output or f"{work_folder(spark, 'profile_raw_sales')}/profile"
-    profile.coalesce(1).write.mode("overwrite").parquet(target)
+    profile.coalesce(1).write.mode("errorifexists").parquet(target)
     return spark.read.parquet(target)
 
 
@@ -235,7 +235,7 @@ def quarantine_unparsable_values(spark: SparkSession, data_dir: str,
                                             text_delivered_numbers(inp, tables.SCORING))]
     out = parts[0].unionByName(parts[1])
     target = output or f"{work_folder(spark, 'quarantine')}/quarantine"
-    out.write.mode("overwrite").parquet(target)
+    out.write.mode("errorifexists").parquet(target)
     return spark.read.parquet(target)
 
 

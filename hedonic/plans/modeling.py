@@ -105,7 +105,7 @@ def fit_feature_stages(spark: SparkSession, data_dir: str, output: str | None =
     p = prepare(spark, data_dir)
     stages = feats.fit_features(p.fit_rows, p.features, recode=True)
     target = output or f"{work_folder(spark, 'feature_stages')}/stages"
-    stages.write().overwrite().save(target)
+    stages.write().save(target)
     return feats.as_array(stages.transform(p.homes), feats.RECODED)
 
 
@@ -184,7 +184,7 @@ def fit_random_forest(spark: SparkSession, data_dir: str, output: str | None = N
     p = prepare(spark, data_dir)
     model = models.fit_pipeline(labelled(p.clean), p.features, "random_forest")
     target = output or f"{work_folder(spark, 'random_forest')}/model"
-    model.write().overwrite().save(target)
+    model.write().save(target)
     return spark.createDataFrame(models.tree_rows(model.stages[-1]),
                                  "tree int, depth int, nodes bigint, leaves bigint")
 
@@ -286,7 +286,7 @@ def submit(spark: SparkSession, data_dir: str, model_name: str, root: str | None
     metrics = None
     if model_name == "elastic_net":
         metrics = models.regression_metrics(model.transform(p.holdout_rows))
-        metrics.coalesce(1).write.mode("overwrite").json(f"{root}/metrics/{model_name}/{run}")
+        metrics.coalesce(1).write.mode("errorifexists").json(f"{root}/metrics/{model_name}/{run}")
     # Scored once: both writes below read the persisted (Id, price) rows.
     predictions = models.shaped_predictions(model.transform(p.homes), KEY).persist(
         StorageLevel.MEMORY_AND_DISK)
@@ -299,9 +299,9 @@ def submit(spark: SparkSession, data_dir: str, model_name: str, root: str | None
 
 
 def save_model(model: PipelineModel, path: str, scoring_input: DataFrame) -> None:
-    model.write().overwrite().save(f"{path}/pipeline")
+    model.write().save(f"{path}/pipeline")
     schema = scoring_input.sparkSession.createDataFrame([(scoring_input.schema.json(),)], "schema string")
-    schema.coalesce(1).write.mode("overwrite").json(f"{path}/input_schema")
+    schema.coalesce(1).write.mode("errorifexists").json(f"{path}/input_schema")
 
 
 class InputMismatch(ValueError):
@@ -345,7 +345,7 @@ def forest_prediction_profiles(spark: SparkSession, data_dir: str,
     target = output or f"{work_folder(spark, 'forest_profiles')}/series"
     (long.select("feature", KEY, "value", F.col(LABEL).alias("prediction"))
      .orderBy("feature", F.col("prediction").desc(), KEY)
-     .write.mode("overwrite").partitionBy("feature").parquet(target))
+     .write.mode("errorifexists").partitionBy("feature").parquet(target))
     return long.groupBy("feature", "value").agg(
         F.countDistinct(KEY).alias("homes"), F.avg(LABEL).alias("mean_prediction"),
         F.max(LABEL).cast("double").alias("max_prediction"))

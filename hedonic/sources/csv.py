@@ -22,9 +22,10 @@ def write_csv(df: DataFrame, path: str) -> None:
     """Headed CSV, one file per partition.
 
     Leading and trailing spaces are kept, empty strings are written quoted
-    and nulls as empty fields, so a scan can tell the three apart.
+    and nulls as empty fields, so a scan can tell the three apart. ``path``
+    must not exist yet.
     """
-    (df.write.mode("overwrite").option("header", True)
+    (df.write.mode("errorifexists").option("header", True)
      .option("ignoreLeadingWhiteSpace", False).option("ignoreTrailingWhiteSpace", False)
      .csv(path))
 
