@@ -273,22 +273,39 @@ def exact_quantiles(df: DataFrame, columns: Sequence[str],
 
 def numeric_stats(df: DataFrame, numeric: Sequence[str]) -> DataFrame:
     """(column_name, count, mean, stddev, min, max) over values neither null
-    nor NaN, as one wide aggregate turned into one row per column."""
+    nor NaN, as one wide aggregate turned into one row per column.
+
+    Running moments lose digits when a column's mean is far larger than its
+    spread (11-digit keys, say). Such columns get their deviation again in a
+    second pass about the mean of the first, which only reads them.
+    """
     types = {f.name: f.dataType for f in df.schema.fields}
+    schema = "column_name string, count bigint, mean double, stddev double, min double, max double"
     if not numeric:
-        return df.sparkSession.createDataFrame(
-            [], "column_name string, count bigint, mean double, stddev double, min double, max double")
+        return df.sparkSession.createDataFrame([], schema)
     aggs = []
     for i, c in enumerate(numeric):
         v = clean_number(col(c), types[c])
         aggs += [F.count(v).alias(f"c{i}_count"), F.avg(v).alias(f"c{i}_mean"),
                  F.stddev_samp(v).alias(f"c{i}_stddev"), F.min(v).alias(f"c{i}_min"),
                  F.max(v).alias(f"c{i}_max")]
-    one = df.agg(*aggs)
-    structs = [F.struct(F.lit(c).alias("column_name"),
-                        *[F.col(f"c{i}_{m}").alias(m) for m in ("count", "mean", "stddev", "min", "max")])
-               for i, c in enumerate(numeric)]
-    return one.select(F.explode(F.array(*structs)).alias("r")).select("r.*")
+    # One row holding every column's statistics: bounded by the schema.
+    one = df.agg(*aggs).first()
+    stats = {c: [one[f"c{i}_{m}"] for m in ("count", "mean", "stddev", "min", "max")]
+             for i, c in enumerate(numeric)}
+    wide = [c for c, (n, mean, sd, _, _) in stats.items()
+            if n and n > 1 and sd is not None and mean is not None and abs(mean) > _FAR * sd]
+    if wide:
+        again = df.agg(*[F.stddev_samp(clean_number(col(c), types[c]) - F.lit(stats[c][1]))
+                         .alias(f"c{i}") for i, c in enumerate(wide)]).first()
+        for i, c in enumerate(wide):
+            stats[c][2] = again[f"c{i}"]
+    rows = [(c, *vals) for c, vals in stats.items()]
+    return df.sparkSession.createDataFrame(rows, schema)
+
+
+# A mean this many deviations from zero makes running moments lose digits.
+_FAR = 1e4
 
 
 def text_extremes(df: DataFrame, text: Sequence[str]) -> DataFrame:
