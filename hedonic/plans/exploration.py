@@ -305,8 +305,20 @@ def rank_sale_price_drivers(spark: SparkSession, data_dir: str, threshold: float
 
 def select_by_correlation(spark: SparkSession, data_dir: str, threshold: float = 0.1) -> DataFrame:
     """Keep or drop decision for every sales column at a correlation threshold."""
-    return association.select_by_correlation(Inputs(spark, data_dir).sales,
-                                             threshold=threshold).drop("position")
+    return selection(spark, data_dir, threshold)[0]
+
+
+def selection(spark: SparkSession, data_dir: str,
+              threshold: float = 0.1) -> tuple[DataFrame, DataFrame]:
+    """The decisions and the sales with the dropped columns removed.
+
+    The decisions have one row per column, so they are computed once and
+    held as a small table; applying them is a projection of the sales.
+    """
+    sales = Inputs(spark, data_dir).sales
+    decided = association.select_by_correlation(sales, threshold=threshold).drop("position")
+    decisions = spark.createDataFrame(decided.collect(), decided.schema)
+    return decisions, association.apply_selection(sales, decisions)
 
 
 def neighborhood_price_summary(spark: SparkSession, data_dir: str,

@@ -231,3 +231,10 @@ def test_numeric_indexer_agrees_with_table_and_rejects_unseen(spark):
     assert {label: i for i, label in enumerate(model.labelsArray[0])} == table
     with pytest.raises(Exception):
         model.transform(spark.createDataFrame([(7,)], "v int")).collect()
+
+
+def test_selection_drops_exactly_the_weak_columns(spark, small_dir):
+    from hedonic.plans import exploration
+    decisions, pruned = exploration.selection(spark, small_dir, 0.1)
+    dropped = {r["column_name"] for r in decisions.collect() if not r["keep"]}
+    assert dropped and set(pruned.columns) == set(exploration.Inputs(spark, small_dir).sales.columns) - dropped
