@@ -23,6 +23,7 @@ from hedonic.session import checkpoint_root
 
 RUN = 5
 BANDS, ROWS = 25, 5  # a pair of similarity 0.8 shares no band once in 20,000 times
+PATIENCE = 4
 _SIZE = BANDS * ROWS
 _ENOUGH = _SIZE * (np.log(_SIZE) + 10)  # points after which hardly a component is empty
 
@@ -111,9 +112,11 @@ def near_duplicates(docs: DataFrame, key: str = "doc_id", text: str = "text", th
     texts without words, are alike only if equal, null counting as empty. Null
     keys are larger than others. Other columns are ignored.
 
-    Texts that share a band are not compared in all pairs: each is compared with
-    one text of its bucket, then the groups that are left in a bucket with a few
-    texts of one another, twice as many each time, until a round finds no link.
+    Texts that share a band are not compared in all pairs. In each round, the
+    texts outside a bucket's largest group are compared with a few picked from
+    it and from the others, and what is linked grows together. The numbers
+    double from round to round, until no texts of different groups are left in
+    a bucket or ``PATIENCE`` of them have found no link.
     """
     checkpoint_root(docs.sparkSession)
     rows = docs.select(F.col(key).cast("long").alias("key"), F.coalesce(F.col(text), F.lit("")).alias("text"))
@@ -129,32 +132,42 @@ def near_duplicates(docs: DataFrame, key: str = "doc_id", text: str = "text", th
     links = None
     tried = None
     groups = banded.select(F.col("digest").alias("id")).distinct().withColumn("component", F.col("id"))
-    delegates = 1
+    picks = 1
     while True:
-        members = banded.join(groups, banded["digest"] == groups["id"]).select("band", "digest", "component")
-        open_bands = (members.groupBy("band").agg(F.min("component").alias("low"), F.max("component").alias("high"))
-                      .filter("low < high").select("band"))
-        members = members.join(open_bands, "band")
-        # A few texts of the bucket, of different groups, picked anew each time.
-        order = F.struct(F.xxhash64("digest", F.lit(delegates)).alias("order"), F.col("digest"), F.col("component"))
-        picked = (members.groupBy("band", F.pmod(F.xxhash64("component"), F.lit(delegates)).alias("slot"))
-                  .agg(F.min(order).alias("pick"))
-                  .select("band", F.col("pick.digest").alias("b"), F.col("pick.component").alias("other")))
-        pairs = (members.join(picked, "band").filter("component <> other")
+        sizes = groups.groupBy("component").agg(F.count(F.lit(1)).alias("size"))
+        members = (banded.join(groups.join(sizes, "component"), F.col("digest") == F.col("id"))
+                   .select("band", "digest", "component", "size"))
+        open_bands = (members.groupBy("band")
+                      .agg(F.min("component").alias("low"), F.max("component").alias("high"),
+                           F.max(F.struct("size", "component"))["component"].alias("largest"))
+                      .filter("low < high").select("band", "largest"))
+        members = (members.join(open_bands, "band")
+                   .select("band", "digest", "component", (F.col("component") != F.col("largest")).alias("outside")))
+        order = F.struct(F.xxhash64("digest", F.lit(picks)).alias("order"), "digest", "component")
+        picked = (members.groupBy("band", F.col("outside").alias("last"), F.pmod(F.xxhash64("digest"), F.lit(picks)))
+                  .agg(F.min(order).alias("pick")).select("band", "last", "pick"))
+        partners = F.slice(F.sort_array(F.collect_set(F.struct("last", "pick"))), 1, 2 * picks)
+        pairs = (members.filter("outside").join(picked, "band").filter("component <> pick.component")
+                 .groupBy("digest").agg(partners.alias("partners"))
+                 .select("digest", F.explode("partners.pick.digest").alias("b"))
                  .select(F.greatest("digest", "b").alias("a"), F.least("digest", "b").alias("b")).distinct())
         if tried is not None:
             pairs = pairs.join(tried, ["a", "b"], "left_anti")
         pairs = pairs.checkpoint()
         found = (pairs.join(texts, pairs["a"] == texts["digest"]).select("a", "b", "text").join(texts_b, "b")
                  .filter(F.arrow_udf(similarity, "double")("text", "text_b") >= threshold).select("a", "b").checkpoint())
-        if found.isEmpty():
+        if pairs.isEmpty():
             break
         tried = pairs if tried is None else tried.unionByName(pairs)
+        picks *= 2
+        if found.isEmpty():
+            if picks > PATIENCE:
+                break
+            continue
         links = found if links is None else links.unionByName(found)
         linked = components(links)
         groups = (banded.select(F.col("digest").alias("id")).distinct().join(linked, "id", "left")
                   .withColumn("component", F.coalesce("component", "id")).checkpoint())
-        delegates *= 2
 
     found = (rows.select("key", "digest").join(groups, F.col("digest") == F.col("id"), "left")
              .select("key", "digest", F.coalesce("component", "digest").alias("component")).checkpoint())
