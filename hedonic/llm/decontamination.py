@@ -58,6 +58,12 @@ def _agreeing(ours: Column, theirs: Column, our_at: Column, their_at: Column, st
                lambda first: F.when(first == 0, _REACH).otherwise(first - 1))
 
 
+def _whole_runs(words: Column, size: int) -> Column:
+    """The hash of every array of ``size`` consecutive words."""
+    return let(words, lambda w: F.transform(
+        up_to(F.size(w) - (size - 1)), lambda i: F.xxhash64(F.slice(w, i + 1, size))))
+
+
 def text_digest(text: Column) -> Column:
     """Tells rows of one key apart by their texts."""
     return F.xxhash64(F.coalesce(text, F.lit("")))
@@ -110,9 +116,8 @@ def benchmark_overlap(docs: DataFrame, benchmark: DataFrame, key: str = "doc_id"
     short = items.filter(F.size("words").between(1, WINDOW - 1))
     for (size,) in short.select(F.size("words")).distinct().collect():  # twelve sizes at most
         whole = short.filter(F.size("words") == size).select("item", F.xxhash64("words").alias("run"))
-        runs = let(F.col("words"), lambda w, size=size: F.transform(
-            up_to(F.size(w) - (size - 1)), lambda i: F.xxhash64(F.slice(w, i + 1, size))))
-        every = rows.select("key", "digest", "n_words", F.posexplode(runs).alias("at", "run"))
+        every = rows.select("key", "digest", "n_words",
+                            F.posexplode(_whole_runs(F.col("words"), size)).alias("at", "run"))
         few = whole.count() <= BROADCAST_ROWS
         found = found.unionByName(
             every.join(F.broadcast(whole) if few else whole.hint("merge"), "run")

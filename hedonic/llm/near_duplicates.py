@@ -146,7 +146,7 @@ def near_duplicates(docs: DataFrame, key: str = "doc_id", text: str = "text", th
         order = F.struct(F.xxhash64("digest", F.lit(picks)).alias("order"), "digest", "component")
         picked = (members.groupBy("band", F.col("outside").alias("last"), F.pmod(F.xxhash64("digest"), F.lit(picks)))
                   .agg(F.min(order).alias("pick")).select("band", "last", "pick"))
-        partners = F.slice(F.sort_array(F.collect_set(F.struct("last", "pick"))), 1, 2 * picks)
+        partners = F.slice(F.sort_array(F.collect_set(F.struct("last", "pick"))), 1, picks)
         pairs = (members.filter("outside").join(picked, "band").filter("component <> pick.component")
                  .groupBy("digest").agg(partners.alias("partners"))
                  .select("digest", F.explode("partners.pick.digest").alias("b"))
