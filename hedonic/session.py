@@ -8,7 +8,6 @@ fresh temporary folder.
 
 from __future__ import annotations
 
-import os
 import tempfile
 import uuid
 
@@ -63,14 +62,10 @@ def checkpoint_root(spark: SparkSession) -> str:
             "spark.checkpoint.dir is not set; point it at shared storage")
     root = tempfile.mkdtemp(prefix="hedonic-checkpoints-")
     sc.setCheckpointDir(root)
-    spark.conf.set("spark.checkpoint.dir", root)
     return root
 
 
 def work_folder(spark: SparkSession, job: str) -> str:
-    """A new, unique folder for one run of ``job`` under the checkpoint root."""
+    """A new, unique path for one run of ``job`` under the checkpoint root; writers make the folder."""
     root = checkpoint_root(spark)
-    path = f"{root}/hedonic/{job}/{uuid.uuid4().hex}"
-    if "://" not in path or path.startswith("file:"):
-        os.makedirs(path.replace("file:", "", 1), exist_ok=True)
-    return path
+    return f"{root}/hedonic/{job}/{uuid.uuid4().hex}"
