@@ -17,7 +17,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from hedonic.operators import features as feats
-from hedonic.sources.tables import LABEL
+from hedonic.sources.tables import KEY, LABEL
 
 PREDICTION = "prediction"
 
@@ -27,6 +27,7 @@ ELASTIC_NET = {"maxIter": 10, "regParam": 0.3, "elasticNetParam": 0.8}
 FOREST = {"numTrees": 20, "maxDepth": 20, "minInstancesPerNode": 2, "bootstrap": True,
           "maxBins": 350}
 FOREST_SEED = 20240601
+FOREST_PARTITIONS = 16
 
 
 def regression_metrics(df: DataFrame, label: str = LABEL, prediction: str = PREDICTION) -> DataFrame:
@@ -95,6 +96,8 @@ def fit_pipeline(train: DataFrame, features: feats.FeatureSet, model: str,
         stages = feats.feature_stages(features, recode=True)
         return Pipeline(stages=stages + [elastic_net(**overrides)]).fit(train)
     if model == "random_forest":
+        # Trees are drawn partition by partition, so equal rows must lie alike in every run.
+        train = train.repartition(FOREST_PARTITIONS, KEY).sortWithinPartitions(KEY, F.xxhash64(*train.columns))
         feature_model = feats.fit_features(train, features, recode=False)
         bins = category_bins(feature_model)
         rf = forest(max_bins=bins, **overrides)

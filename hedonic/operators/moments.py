@@ -23,9 +23,8 @@ from hedonic.functions.columns import clamp_unit, clean_number, col
 from hedonic.operators.profiling import numeric_values
 
 _SUMS = ("n", "sa", "sb", "saa", "sbb", "sab")
-_SCHEMA = "i int, j int, " + ", ".join(f"{s} double" for s in _SUMS)
-# Relative size below which a centred sum of squares counts as zero (a constant column).
-_FLAT = 1e-9
+_RANGES = ("mina", "maxa", "minb", "maxb")
+_SCHEMA = "i int, j int, " + ", ".join(f"{s} double" for s in _SUMS + _RANGES)
 
 
 def _partition_sums(shift: np.ndarray, pairs: np.ndarray):
@@ -37,6 +36,8 @@ def _partition_sums(shift: np.ndarray, pairs: np.ndarray):
         s = np.zeros((k, k))
         ss = np.zeros((k, k))
         sxy = np.zeros((k, k))
+        low = np.full((k, k), np.inf)  # of column i where column j is present
+        high = np.full((k, k), -np.inf)
         seen = False
         for pdf in batches:
             if pdf.empty:
@@ -49,12 +50,18 @@ def _partition_sums(shift: np.ndarray, pairs: np.ndarray):
             s += xz.T @ m
             ss += (xz * xz).T @ m
             sxy += xz.T @ xz
+            for j in range(k):
+                both = m * m[:, j:j + 1] > 0
+                low[:, j] = np.minimum(low[:, j], np.where(both, x, np.inf).min(axis=0))
+                high[:, j] = np.maximum(high[:, j], np.where(both, x, -np.inf).max(axis=0))
         if not seen:
             return
         a, b = pairs[:, 0], pairs[:, 1]
         yield pd.DataFrame({"i": a.astype("int32"), "j": b.astype("int32"),
                             "n": n[a, b], "sa": s[a, b], "sb": s[b, a],
-                            "saa": ss[a, b], "sbb": ss[b, a], "sab": sxy[a, b]})
+                            "saa": ss[a, b], "sbb": ss[b, a], "sab": sxy[a, b],
+                            "mina": low[a, b], "maxa": high[a, b],
+                            "minb": low[b, a], "maxb": high[b, a]})
     return run
 
 
@@ -81,15 +88,16 @@ def pairwise_moments(df: DataFrame, columns: Sequence[str],
     types = {f.name: f.dataType for f in df.schema.fields}
     values = df.select(*[clean_number(col(c), types[c]).alias(f"v{i}") for i, c in enumerate(cols)])
     sums = (values.mapInPandas(_partition_sums(shift, pair_idx), _SCHEMA)
-            .groupBy("i", "j").agg(*[F.sum(s).alias(s) for s in _SUMS]))
+            .groupBy("i", "j").agg(*[F.sum(s).alias(s) for s in _SUMS],
+                                 *[(F.min if s.startswith("min") else F.max)(s).alias(s) for s in _RANGES]))
     names = spark.createDataFrame([(index[a], index[b], a, b) for a, b in pairs],
                                   "i int, j int, column_a string, column_b string")
     n = F.col("n")
     co = F.col("sab") - F.col("sa") * F.col("sb") / n
     va = F.col("saa") - F.col("sa") * F.col("sa") / n
     vb = F.col("sbb") - F.col("sb") * F.col("sb") / n
-    flat = (va <= F.lit(_FLAT) * F.col("saa")) | (vb <= F.lit(_FLAT) * F.col("sbb"))
-    corr = F.when((n >= 2) & ~flat, co / F.sqrt(va * vb))
+    varies = (F.col("mina") < F.col("maxa")) & (F.col("minb") < F.col("maxb"))
+    corr = F.when((n >= 2) & varies & (va > 0) & (vb > 0), co / F.sqrt(va) / F.sqrt(vb))
     # One row per wanted pair on both sides: bounded by the schema.
     return (names.join(F.broadcast(sums), ["i", "j"], "left")
             .select("column_a", "column_b",

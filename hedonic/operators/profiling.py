@@ -13,13 +13,13 @@ from __future__ import annotations
 
 from collections.abc import Callable, Iterable, Mapping, Sequence
 
-from pyspark import StorageLevel
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from hedonic.functions.columns import (
     clean_number, col, is_fractional, is_integral, is_numeric, is_string, text_nan)
+from hedonic.session import checkpoint_root
 from hedonic.sources.tables import type_name
 
 MISSING_TOKENS = ("None", "NULL", "NA")
@@ -231,9 +231,10 @@ def exact_quantiles(df: DataFrame, columns: Sequence[str],
     spark = df.sparkSession
     if not columns:
         return spark.createDataFrame([], "column_name string, q double, value double")
+    checkpoint_root(spark)
     counts = (numeric_values(df, columns)
               .groupBy("column_name", "value").agg(F.count(F.lit(1)).alias("n"))
-              .persist(StorageLevel.MEMORY_AND_DISK))
+              .checkpoint())
     bounds = counts.groupBy("column_name").agg(
         F.min("value").alias("lo"), F.max("value").alias("hi"), F.sum("n").alias("total"))
     # One row per column: the size is bounded by the schema, not the data.

@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from hedonic.functions.columns import col
+from hedonic.session import checkpoint_root
 from hedonic.sources.tables import KEY, type_name
 
 _ROW_BITS = 33  # monotonically_increasing_id keeps the row number in the low 33 bits
@@ -24,6 +25,7 @@ def with_positions(df: DataFrame, order: Sequence[Column], name: str = "position
     it. The sorted, numbered rows are checkpointed so both uses see the same
     partitioning.
     """
+    checkpoint_root(df.sparkSession)
     ordered = (df.orderBy(*order)
                .withColumn("_mid", F.monotonically_increasing_id())
                .checkpoint(eager=True))
@@ -84,7 +86,7 @@ class SchemaMismatch(ValueError):
 
 def require_valid(report: DataFrame) -> None:
     """Stop the job when any column of the report is not ok."""
-    bad = report.filter(F.col("status") != "ok").limit(20).collect()
+    bad = report.filter(F.col("status") != "ok").collect()  # one row for each column at most
     if bad:
         raise SchemaMismatch("; ".join(
             f"{r['table_name']}.{r['column_name']}: {r['status']}" for r in bad))

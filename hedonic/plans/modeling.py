@@ -25,7 +25,7 @@ from hedonic.operators import rows as rows_ops
 from hedonic.plans import exploration
 from hedonic.plans.common import (
     SPLIT_SEED, Inputs, holdout_part, labelled, training_part)
-from hedonic.session import checkpoint_root, work_folder
+from hedonic.session import work_folder
 from hedonic.sources import runs
 from hedonic.sources.tables import KEY, LABEL
 
@@ -51,9 +51,15 @@ class Prepared:
 
 
 def prepare(spark: SparkSession, data_dir: str) -> Prepared:
+    """Clean the sales once and store them for the steps that follow.
+
+    They are written, not cached: a cache would outlive the job, and be found
+    again by path after the raw table has changed.
+    """
     inp = Inputs(spark, data_dir)
-    checkpoint_root(spark)
-    clean = inp.clean_sales().persist(StorageLevel.MEMORY_AND_DISK)
+    folder = work_folder(spark, "clean_sales")
+    inp.clean_sales().write.parquet(folder)
+    clean = spark.read.parquet(folder)
     return Prepared(clean, feats.feature_set(clean), inp.scoring_homes())
 
 

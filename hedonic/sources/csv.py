@@ -27,7 +27,7 @@ def write_csv(df: DataFrame, path: str) -> None:
     """
     (df.write.mode("errorifexists").option("header", True)
      .option("ignoreLeadingWhiteSpace", False).option("ignoreTrailingWhiteSpace", False)
-     .csv(path))
+     .option("escape", '"').csv(path))
 
 
 def read_csv(spark: SparkSession, path: str, schema: T.StructType | None = None,
@@ -37,7 +37,8 @@ def read_csv(spark: SparkSession, path: str, schema: T.StructType | None = None,
     ``null_value`` names a token to read as null in every column; leave it
     unset when a token such as NA is a real category in some columns.
     """
-    reader = (spark.read.option("header", True)
+    # Values may hold line breaks; then a file is read by one task, so write many files.
+    reader = (spark.read.option("header", True).option("multiLine", True).option("escape", '"')
               .option("ignoreLeadingWhiteSpace", False).option("ignoreTrailingWhiteSpace", False))
     if schema is not None:
         reader = reader.schema(schema)
