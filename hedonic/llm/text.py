@@ -16,7 +16,7 @@ from typing import NamedTuple
 import numpy as np
 import pyarrow as pa
 
-BLOCK_BYTES = 2 << 20
+BLOCK_BYTES = 512 << 10
 
 _ODD = 0x9E3779B97F4A7C15
 _MASK = (1 << 64) - 1
