@@ -18,6 +18,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from hedonic.llm.components import components
+from hedonic.llm.sizes import join_counted
 from hedonic.llm.text import Words, hash_ngrams, hash_words, mix, row_blocks, seeded
 from hedonic.session import checkpoint_root
 
@@ -102,6 +103,29 @@ def similarity(a: pa.Array, b: pa.Array) -> pa.Array:
     return pa.array(np.concatenate(out) if out else np.zeros(0), pa.float64())
 
 
+def _next_pairs(members: DataFrame, picks: int) -> DataFrame:
+    """Pairs to compare: each text outside its buckets' largest groups (``a``) with up to ``picks``
+    others (``b``); ``low`` and ``high`` are the same two in order."""
+    order = F.struct(F.xxhash64("digest", F.lit(picks)).alias("order"), "digest", "component")
+    picked = (members.groupBy("band", F.col("outside").alias("last"), F.pmod(F.xxhash64("digest"), F.lit(picks)))
+              .agg(F.min(order).alias("pick")).select("band", "last", "pick"))
+    partners = F.slice(F.sort_array(F.collect_set(F.struct("last", "pick"))), 1, picks)
+    return (members.filter("outside").join(picked, "band").filter("component <> pick.component")
+            .groupBy("digest").agg(partners.alias("partners"))
+            .select(F.col("digest").alias("a"), F.explode("partners.pick.digest").alias("b"))
+            .withColumns({"low": F.least("a", "b"), "high": F.greatest("a", "b")}).dropDuplicates(["low", "high"]))
+
+
+def _similar_pairs(pairs: DataFrame, texts: DataFrame, threshold: float) -> DataFrame:
+    """The pairs ``(a, b)`` whose texts are similar. Only texts that occur in a pair are moved."""
+    ours = join_counted(texts, pairs, F.col("digest") == F.col("a")).select("a", "b", "text")
+    others = pairs.select("b").distinct()
+    theirs = (join_counted(texts, others, F.col("digest") == F.col("b"), "left_semi")
+              .select(F.col("digest").alias("b"), F.col("text").alias("text_b")))
+    return (ours.join(theirs, "b")
+            .filter(F.arrow_udf(similarity, "double")("text", "text_b") >= threshold).select("a", "b"))
+
+
 def near_duplicates(docs: DataFrame, key: str = "doc_id", text: str = "text", threshold: float = 0.8) -> DataFrame:
     """``(key, digest, group, kept)`` for every row of ``docs``.
 
@@ -123,51 +147,45 @@ def near_duplicates(docs: DataFrame, key: str = "doc_id", text: str = "text", th
     rows = rows.withColumn("digest", F.xxhash64("text"))
     banded = (rows.select("digest", F.explode(F.arrow_udf(_bands, "array<long>")("text")).alias("band"))
               .distinct().checkpoint())
-    shared = banded.groupBy("band").agg(F.count(F.lit(1)).alias("n")).filter("n > 1").select("band")
-    banded = banded.join(shared, "band").checkpoint()
-    texts = (rows.join(banded.select("digest").distinct(), "digest", "left_semi")
+    # Near copies share many buckets. Of buckets that hold the same texts, one is enough.
+    same = [F.bit_xor(F.xxhash64("digest", F.lit(seed))).alias(f"same{seed}") for seed in (0, 1)]
+    shared = (banded.groupBy("band").agg(F.count(F.lit(1)).alias("n"), *same).filter("n > 1")
+              .groupBy("n", "same0", "same1").agg(F.min("band").alias("band")).select("band").checkpoint())
+    banded = join_counted(banded, shared, "band", "left_semi").checkpoint()
+    texts = (join_counted(rows, banded.select("digest").distinct(), "digest", "left_semi")
              .groupBy("digest").agg(F.first("text").alias("text")).checkpoint())
-    texts_b = texts.select(F.col("digest").alias("b"), F.col("text").alias("text_b"))
 
-    links = None
-    tried = None
-    groups = banded.select(F.col("digest").alias("id")).distinct().withColumn("component", F.col("id"))
+    links = tried = None
+    groups = banded.select(F.col("digest").alias("id"), F.col("digest").alias("component")).limit(0)
     picks = 1
     while True:
         sizes = groups.groupBy("component").agg(F.count(F.lit(1)).alias("size"))
-        members = (banded.join(groups.join(sizes, "component"), F.col("digest") == F.col("id"))
-                   .select("band", "digest", "component", "size"))
+        members = (banded.join(groups.join(sizes, "component"), F.col("digest") == F.col("id"), "left")
+                   .select("band", "digest", F.coalesce("component", "digest").alias("component"),
+                           F.coalesce("size", F.lit(1)).alias("size")))
         open_bands = (members.groupBy("band")
                       .agg(F.min("component").alias("low"), F.max("component").alias("high"),
                            F.max(F.struct("size", "component"))["component"].alias("largest"))
                       .filter("low < high").select("band", "largest"))
         members = (members.join(open_bands, "band")
-                   .select("band", "digest", "component", (F.col("component") != F.col("largest")).alias("outside")))
-        order = F.struct(F.xxhash64("digest", F.lit(picks)).alias("order"), "digest", "component")
-        picked = (members.groupBy("band", F.col("outside").alias("last"), F.pmod(F.xxhash64("digest"), F.lit(picks)))
-                  .agg(F.min(order).alias("pick")).select("band", "last", "pick"))
-        partners = F.slice(F.sort_array(F.collect_set(F.struct("last", "pick"))), 1, picks)
-        pairs = (members.filter("outside").join(picked, "band").filter("component <> pick.component")
-                 .groupBy("digest").agg(partners.alias("partners"))
-                 .select("digest", F.explode("partners.pick.digest").alias("b"))
-                 .select(F.greatest("digest", "b").alias("a"), F.least("digest", "b").alias("b")).distinct())
+                   .select("band", "digest", "component", (F.col("component") != F.col("largest")).alias("outside"))
+                   .checkpoint())
+        if members.isEmpty():
+            break
+        banded = members.select("band", "digest")  # a bucket within one group stays so
+        pairs = _next_pairs(members, picks)
         if tried is not None:
-            pairs = pairs.join(tried, ["a", "b"], "left_anti")
+            pairs = pairs.join(tried, ["low", "high"], "left_anti")
         pairs = pairs.checkpoint()
-        found = (pairs.join(texts, pairs["a"] == texts["digest"]).select("a", "b", "text").join(texts_b, "b")
-                 .filter(F.arrow_udf(similarity, "double")("text", "text_b") >= threshold).select("a", "b").checkpoint())
-        if pairs.isEmpty():
-            break
-        tried = pairs if tried is None else tried.unionByName(pairs)
+        tried = pairs.select("low", "high") if tried is None else tried.unionByName(pairs.select("low", "high"))
+        found = _similar_pairs(pairs.select("a", "b"), texts, threshold).checkpoint()
         picks *= 2
         if found.isEmpty():
             if picks > PATIENCE:
                 break
             continue
         links = found if links is None else links.unionByName(found)
-        linked = components(links)
-        groups = (banded.select(F.col("digest").alias("id")).distinct().join(linked, "id", "left")
-                  .withColumn("component", F.coalesce("component", "id")).checkpoint())
+        groups = components(links).checkpoint()
 
     found = (rows.select("key", "digest").join(groups, F.col("digest") == F.col("id"), "left")
              .select("key", "digest", F.coalesce("component", "digest").alias("component")).checkpoint())
