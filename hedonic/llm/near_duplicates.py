@@ -7,11 +7,13 @@ document sees the points that lie under its own count. Each point falls into a
 random component of the signature, and the earliest one wins. Two documents
 agree in a component with just the probability that is their weighted Jaccard
 similarity. Signatures are cut into bands; documents that share a band are
-candidates and are compared word by word.
+candidates. Those whose signatures agree well enough are compared word by word.
 """
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
@@ -24,7 +26,8 @@ from hedonic.session import checkpoint_root
 
 RUN = 5
 BANDS, ROWS = 25, 5  # a pair of similarity 0.8 shares no band once in 20,000 times
-PATIENCE = 4
+DOUBT = 0.12  # a pair's signatures agree less than its similarity by more than this once in 2,500 times
+BLOCK, BLOCK_BYTES = 128, 1 << 20  # texts of a large bucket that are compared at a time
 _SIZE = BANDS * ROWS
 _ENOUGH = _SIZE * (np.log(_SIZE) + 10)  # points after which hardly a component is empty
 
@@ -74,18 +77,21 @@ def signatures(texts: pa.Array) -> np.ndarray:
     return first.reshape(len(texts), _SIZE)
 
 
-def _bands(texts: pa.Array) -> pa.Array:
-    """A hash for each band of each text's signature; none for texts without words."""
+def _sketches(texts: pa.Array) -> pa.Array:
+    """For each text a hash of each band of its signature (none without words), and a byte of each component."""
     out = []
     for block in row_blocks(texts):
-        signature = signatures(texts[block]).view(np.uint64).reshape(-1, BANDS, ROWS)
-        value = np.arange(BANDS, dtype=np.uint64) + np.zeros((len(signature), 1), np.uint64)
+        signature = signatures(texts[block])
+        some = np.isfinite(signature).any(axis=1)
+        parts = mix(signature.view(np.uint64)).reshape(-1, BANDS, ROWS)
+        value = np.arange(BANDS, dtype=np.uint64) + np.zeros((len(parts), 1), np.uint64)
         for row in range(ROWS):
-            value = mix(value * np.uint64(3) + signature[:, :, row])
-        some = np.isfinite(signature.view(np.float64)).any(axis=(1, 2))
+            value = mix(value * np.uint64(3) + parts[:, :, row])
         bounds = np.concatenate([[0], np.cumsum(np.where(some, BANDS, 0))])
-        out.append(pa.ListArray.from_arrays(pa.array(bounds, pa.int32()), pa.array(value[some].ravel().view(np.int64))))
-    return pa.concat_arrays(out) if out else pa.array([], pa.list_(pa.int64()))
+        bands = pa.ListArray.from_arrays(pa.array(bounds, pa.int32()), pa.array(value[some].ravel().view(np.int64)))
+        marks = pa.array([row.tobytes() for row in parts.astype(np.uint8)], pa.binary())
+        out.append(pa.StructArray.from_arrays([bands, marks], ["bands", "marks"]))
+    return pa.concat_arrays(out) if out else pa.array([], pa.struct({"bands": pa.list_(pa.int64()), "marks": pa.binary()}))
 
 
 def similarity(a: pa.Array, b: pa.Array) -> pa.Array:
@@ -103,17 +109,85 @@ def similarity(a: pa.Array, b: pa.Array) -> pa.Array:
     return pa.array(np.concatenate(out) if out else np.zeros(0), pa.float64())
 
 
-def _next_pairs(members: DataFrame, picks: int) -> DataFrame:
-    """Pairs to compare: each text outside its buckets' largest groups (``a``) with up to ``picks``
-    others (``b``); ``low`` and ``high`` are the same two in order."""
-    order = F.struct(F.xxhash64("digest", F.lit(picks)).alias("order"), "digest", "component")
-    picked = (members.groupBy("band", F.col("outside").alias("last"), F.pmod(F.xxhash64("digest"), F.lit(picks)))
-              .agg(F.min(order).alias("pick")).select("band", "last", "pick"))
-    partners = F.slice(F.sort_array(F.collect_set(F.struct("last", "pick"))), 1, picks)
-    return (members.filter("outside").join(picked, "band").filter("component <> pick.component")
-            .groupBy("digest").agg(partners.alias("partners"))
-            .select(F.col("digest").alias("a"), F.explode("partners.pick.digest").alias("b"))
-            .withColumns({"low": F.least("a", "b"), "high": F.greatest("a", "b")}).dropDuplicates(["low", "high"]))
+def _agreement(ours: pa.StructArray, theirs: pa.StructArray) -> np.ndarray:
+    """Share of equal components of each two texts' signatures; 0 within a group."""
+    marks = [np.frombuffer(b"".join(side.field("marks").to_pylist()), np.uint8).reshape(len(side), 1, _SIZE)
+             for side in (ours, theirs)]
+    share = (marks[0] == marks[1][:, 0]).mean(axis=2)
+    share[ours.field("component").to_numpy()[:, None] == theirs.field("component").to_numpy()] = 0
+    return share
+
+
+def _nearest(least: float):
+    """For each text of two blocks, the text of another group whose signature agrees most, in ``least`` or more."""
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for i in range(len(batch)):
+                ours, theirs = batch["ours"][i].values, batch["theirs"][i].values
+                share = _agreement(ours, theirs)
+                for a, b, own in ((ours, theirs, share), (theirs, ours, share.T)):
+                    best, at = own.max(axis=1), own.argmax(axis=1)
+                    near = np.flatnonzero(best >= least)
+                    yield pa.RecordBatch.from_arrays(
+                        [a.field("digest").take(pa.array(near)), b.field("digest").take(pa.array(at[near])),
+                         pa.array(best[near])], ["a", "b", "share"])
+    return run
+
+
+def _linked(least: float, threshold: float):
+    """Links between groups in two blocks: every pair whose signatures agree in ``least`` or more is compared."""
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for i in range(len(batch)):
+                ours, theirs = batch["ours"][i].values, batch["theirs"][i].values
+                pairs = np.argwhere(_agreement(ours, theirs) >= least)
+                if ours.field("digest")[0] == theirs.field("digest")[0]:  # one block with itself
+                    pairs = pairs[pairs[:, 0] < pairs[:, 1]]
+                if not len(pairs):
+                    continue
+                band, found = batch["band"][i].as_py(), []
+                bands = [[set(own) for own in side.field("bands").to_pylist()] for side in (ours, theirs)]
+                bags = [_split_bags(side.field("text")) for side in (ours, theirs)]
+                for a, b in pairs:
+                    # A pair that meets in several buckets is compared in one of them.
+                    if min(bands[0][a] & bands[1][b]) == band and _similarity(bags[0][a], bags[1][b]) >= threshold:
+                        found.append((a, b))
+                a, b = np.array(found, int).reshape(-1, 2).T
+                yield pa.RecordBatch.from_arrays(
+                    [ours.field("digest").take(pa.array(a)), theirs.field("digest").take(pa.array(b))], ["a", "b"])
+    return run
+
+
+def _block_pairs(banded: DataFrame, about: DataFrame, groups: DataFrame) -> DataFrame:
+    """``(band, ours, theirs)``: blocks of texts to compare with each other, from buckets with several groups.
+
+    ``about`` has what a comparison needs of each text. A large bucket is the work of many tasks.
+    """
+    members = (banded.join(groups, F.col("digest") == F.col("id"), "left")
+               .select("band", "digest", "bytes", F.coalesce("component", "digest").alias("component")))
+    blocks = F.ceil(F.greatest(F.count(F.lit(1)) / BLOCK, F.sum("bytes") / BLOCK_BYTES))
+    unsettled = (members.groupBy("band")
+                 .agg(F.min("component").alias("low"), F.max("component").alias("high"), blocks.alias("blocks"))
+                 .filter("low < high").select("band", "blocks"))
+    ours = (members.join(unsettled, "band").join(about, "digest")
+            .groupBy("band", F.pmod(F.xxhash64("digest"), "blocks").alias("block"))
+            .agg(F.collect_list(F.struct("component", *about.columns)).alias("ours")).checkpoint())
+    theirs = ours.select("band", F.col("block").alias("other"), F.col("ours").alias("theirs"))
+    return ours.join(theirs, "band").filter("block <= other").select("band", "ours", "theirs")
+
+
+def _split_bags(texts: pa.Array) -> list[tuple[np.ndarray, np.ndarray]]:
+    """Hashes and counts of each text's runs."""
+    rows, hashes, counts = _bags(texts)
+    bounds = np.searchsorted(rows, np.arange(len(texts) + 1))
+    return [(hashes[i:j], counts[i:j]) for i, j in zip(bounds, bounds[1:])]
+
+
+def _similarity(a: tuple[np.ndarray, np.ndarray], b: tuple[np.ndarray, np.ndarray]) -> float:
+    """Weighted Jaccard similarity of two bags that are not empty."""
+    _, i, j = np.intersect1d(a[0], b[0], assume_unique=True, return_indices=True)
+    shared = np.minimum(a[1][i], b[1][j]).sum()
+    return shared / (a[1].sum() + b[1].sum() - shared)
 
 
 def _similar_pairs(pairs: DataFrame, texts: DataFrame, threshold: float) -> DataFrame:
@@ -136,56 +210,41 @@ def near_duplicates(docs: DataFrame, key: str = "doc_id", text: str = "text", th
     texts without words, are alike only if equal, null counting as empty. Null
     keys are larger than others. Other columns are ignored.
 
-    Texts that share a band are not compared in all pairs. In each round, the
-    texts outside a bucket's largest group are compared with a few picked from
-    it and from the others, and what is linked grows together. The numbers
-    double from round to round, until no texts of different groups are left in
-    a bucket or ``PATIENCE`` of them have found no link.
+    Texts that share a band are compared in three steps, each of which leaves out
+    pairs that are in one group already: with the first text of each of their
+    buckets, then with the text of another group whose signature is nearest,
+    then with all whose signatures leave a similarity of ``threshold`` possible.
     """
     checkpoint_root(docs.sparkSession)
     rows = docs.select(F.col(key).cast("long").alias("key"), F.coalesce(F.col(text), F.lit("")).alias("text"))
     rows = rows.withColumn("digest", F.xxhash64("text"))
-    banded = (rows.select("digest", F.explode(F.arrow_udf(_bands, "array<long>")("text")).alias("band"))
-              .distinct().checkpoint())
+    sketches = (rows.select("digest", F.octet_length("text").alias("bytes"),
+                            F.arrow_udf(_sketches, "bands array<long>, marks binary")("text").alias("sketch"))
+                .dropDuplicates(["digest"]).select("digest", "bytes", "sketch.*").checkpoint())
+    banded = sketches.select("digest", "bytes", F.explode("bands").alias("band"))
     # Near copies share many buckets. Of buckets that hold the same texts, one is enough.
     same = [F.bit_xor(F.xxhash64("digest", F.lit(seed))).alias(f"same{seed}") for seed in (0, 1)]
-    shared = (banded.groupBy("band").agg(F.count(F.lit(1)).alias("n"), *same).filter("n > 1")
-              .groupBy("n", "same0", "same1").agg(F.min("band").alias("band")).select("band").checkpoint())
-    banded = join_counted(banded, shared, "band", "left_semi").checkpoint()
-    texts = (join_counted(rows, banded.select("digest").distinct(), "digest", "left_semi")
+    shared = (banded.groupBy("band").agg(F.count(F.lit(1)).alias("n"), F.min("digest").alias("first"), *same)
+              .filter("n > 1").groupBy("n", "same0", "same1")
+              .agg(F.min(F.struct("band", "first")).alias("one")).select("one.*").checkpoint())
+    banded = join_counted(banded, shared, "band").checkpoint()
+    ours = banded.select("digest").distinct().checkpoint()
+    texts = (join_counted(rows, ours, "digest", "left_semi")
              .groupBy("digest").agg(F.first("text").alias("text")).checkpoint())
-
-    links = tried = None
-    groups = banded.select(F.col("digest").alias("id"), F.col("digest").alias("component")).limit(0)
-    picks = 1
-    while True:
-        sizes = groups.groupBy("component").agg(F.count(F.lit(1)).alias("size"))
-        members = (banded.join(groups.join(sizes, "component"), F.col("digest") == F.col("id"), "left")
-                   .select("band", "digest", F.coalesce("component", "digest").alias("component"),
-                           F.coalesce("size", F.lit(1)).alias("size")))
-        open_bands = (members.groupBy("band")
-                      .agg(F.min("component").alias("low"), F.max("component").alias("high"),
-                           F.max(F.struct("size", "component"))["component"].alias("largest"))
-                      .filter("low < high").select("band", "largest"))
-        members = (members.join(open_bands, "band")
-                   .select("band", "digest", "component", (F.col("component") != F.col("largest")).alias("outside"))
-                   .checkpoint())
-        if members.isEmpty():
-            break
-        banded = members.select("band", "digest")  # a bucket within one group stays so
-        pairs = _next_pairs(members, picks)
-        if tried is not None:
-            pairs = pairs.join(tried, ["low", "high"], "left_anti")
-        pairs = pairs.checkpoint()
-        tried = pairs.select("low", "high") if tried is None else tried.unionByName(pairs.select("low", "high"))
-        found = _similar_pairs(pairs.select("a", "b"), texts, threshold).checkpoint()
-        picks *= 2
-        if found.isEmpty():
-            if picks > PATIENCE:
-                break
-            continue
-        links = found if links is None else links.unionByName(found)
-        groups = components(links).checkpoint()
+    marks = join_counted(sketches.select("digest", "marks"), ours, "digest", "left_semi")
+
+    pairs = banded.filter("digest <> first").select(F.col("digest").alias("a"), F.col("first").alias("b")).distinct()
+    links = _similar_pairs(pairs.checkpoint(), texts, threshold).checkpoint()
+    groups = components(links).checkpoint()
+    nearest = (_block_pairs(banded, marks, groups)
+               .mapInArrow(_nearest(threshold - DOUBT), "a long, b long, share double")
+               .groupBy("a").agg(F.max_by("b", F.struct("share", "b")).alias("b")).checkpoint())
+    links = links.unionByName(_similar_pairs(nearest, texts, threshold).checkpoint())
+    groups = components(links).checkpoint()
+    about = marks.join(texts, "digest").join(banded.groupBy("digest").agg(F.collect_set("band").alias("bands")), "digest")
+    links = links.unionByName(_block_pairs(banded, about, groups)
+                              .mapInArrow(_linked(threshold - DOUBT, threshold), "a long, b long").checkpoint())
+    groups = components(links).checkpoint()
 
     found = (rows.select("key", "digest").join(groups, F.col("digest") == F.col("id"), "left")
              .select("key", "digest", F.coalesce("component", "digest").alias("component")).checkpoint())
