@@ -19,7 +19,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from hedonic.llm.components import components
+from hedonic.llm.components import components, local_roots
 from hedonic.llm.sizes import join_counted
 from hedonic.llm.text import Words, hash_ngrams, hash_words, mix, row_blocks, seeded
 from hedonic.session import checkpoint_root
@@ -118,24 +118,11 @@ def _agreement(ours: pa.StructArray, theirs: pa.StructArray) -> np.ndarray:
     return share
 
 
-def _nearest(least: float):
-    """For each text of two blocks, the text of another group whose signature agrees most, in ``least`` or more."""
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            for i in range(len(batch)):
-                ours, theirs = batch["ours"][i].values, batch["theirs"][i].values
-                share = _agreement(ours, theirs)
-                for a, b, own in ((ours, theirs, share), (theirs, ours, share.T)):
-                    best, at = own.max(axis=1), own.argmax(axis=1)
-                    near = np.flatnonzero(best >= least)
-                    yield pa.RecordBatch.from_arrays(
-                        [a.field("digest").take(pa.array(near)), b.field("digest").take(pa.array(at[near])),
-                         pa.array(best[near])], ["a", "b", "share"])
-    return run
-
-
 def _linked(least: float, threshold: float):
-    """Links between groups in two blocks: every pair whose signatures agree in ``least`` or more is compared."""
+    """Links between groups in two blocks: every pair whose signatures agree in ``least`` or more is compared.
+
+    Of the links found, as many are returned as hold the linked texts together.
+    """
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for i in range(len(batch)):
@@ -153,8 +140,10 @@ def _linked(least: float, threshold: float):
                     if min(bands[0][a] & bands[1][b]) == band and _similarity(bags[0][a], bags[1][b]) >= threshold:
                         found.append((a, b))
                 a, b = np.array(found, int).reshape(-1, 2).T
-                yield pa.RecordBatch.from_arrays(
-                    [ours.field("digest").take(pa.array(a)), theirs.field("digest").take(pa.array(b))], ["a", "b"])
+                ids = np.concatenate([ours.field("digest").to_numpy(), theirs.field("digest").to_numpy()])
+                root = local_roots(len(ids), a, b + len(ours))
+                linked = np.flatnonzero(root != np.arange(len(ids)))
+                yield pa.RecordBatch.from_arrays([pa.array(ids[linked]), pa.array(ids[root[linked]])], ["a", "b"])
     return run
 
 
@@ -171,7 +160,7 @@ def _block_pairs(banded: DataFrame, about: DataFrame, groups: DataFrame) -> Data
                  .filter("low < high").select("band", "blocks"))
     ours = (members.join(unsettled, "band").join(about, "digest")
             .groupBy("band", F.pmod(F.xxhash64("digest"), "blocks").alias("block"))
-            .agg(F.collect_list(F.struct("component", *about.columns)).alias("ours")).checkpoint())
+            .agg(F.collect_list(F.struct("component", *about.columns)).alias("ours")))
     theirs = ours.select("band", F.col("block").alias("other"), F.col("ours").alias("theirs"))
     return ours.join(theirs, "band").filter("block <= other").select("band", "ours", "theirs")
 
@@ -210,10 +199,10 @@ def near_duplicates(docs: DataFrame, key: str = "doc_id", text: str = "text", th
     texts without words, are alike only if equal, null counting as empty. Null
     keys are larger than others. Other columns are ignored.
 
-    Texts that share a band are compared in three steps, each of which leaves out
-    pairs that are in one group already: with the first text of each of their
-    buckets, then with the text of another group whose signature is nearest,
-    then with all whose signatures leave a similarity of ``threshold`` possible.
+    Texts that share a band are first compared with the first text of each of
+    their buckets, which settles most groups. Then, in blocks, all pairs between
+    different groups are compared whose signatures leave a similarity of
+    ``threshold`` possible.
     """
     checkpoint_root(docs.sparkSession)
     rows = docs.select(F.col(key).cast("long").alias("key"), F.coalesce(F.col(text), F.lit("")).alias("text"))
@@ -234,17 +223,11 @@ def near_duplicates(docs: DataFrame, key: str = "doc_id", text: str = "text", th
     marks = join_counted(sketches.select("digest", "marks"), ours, "digest", "left_semi")
 
     pairs = banded.filter("digest <> first").select(F.col("digest").alias("a"), F.col("first").alias("b")).distinct()
-    links = _similar_pairs(pairs.checkpoint(), texts, threshold).checkpoint()
-    groups = components(links).checkpoint()
-    nearest = (_block_pairs(banded, marks, groups)
-               .mapInArrow(_nearest(threshold - DOUBT), "a long, b long, share double")
-               .groupBy("a").agg(F.max_by("b", F.struct("share", "b")).alias("b")).checkpoint())
-    links = links.unionByName(_similar_pairs(nearest, texts, threshold).checkpoint())
-    groups = components(links).checkpoint()
+    groups = components(_similar_pairs(pairs.checkpoint(), texts, threshold)).checkpoint()
     about = marks.join(texts, "digest").join(banded.groupBy("digest").agg(F.collect_set("band").alias("bands")), "digest")
-    links = links.unionByName(_block_pairs(banded, about, groups)
-                              .mapInArrow(_linked(threshold - DOUBT, threshold), "a long, b long").checkpoint())
-    groups = components(links).checkpoint()
+    links = (_block_pairs(banded, about, groups)
+             .mapInArrow(_linked(threshold - DOUBT, threshold), "a long, b long"))
+    groups = components(links.unionByName(groups.toDF("a", "b"))).checkpoint()
 
     found = (rows.select("key", "digest").join(groups, F.col("digest") == F.col("id"), "left")
              .select("key", "digest", F.coalesce("component", "digest").alias("component")).checkpoint())
