@@ -17,9 +17,9 @@ from pyspark.sql import functions as F
 
 from hedonic.llm.sizes import join_counted
 
-# An optional name and = or :, then 16 or more letters, digits and signs, a digit among them.
-CANDIDATE = (r"""(?:\b([A-Za-z_]\w{1,39}+)["']?\s{0,3}[=:]\s{0,3}["']?)?"""
-             r"""(?<![\w+/=.-])((?=[A-Za-z_+/=.-]*+\d)[\w+/=.-]{16,}+)""")
+# An optional name and = or :, then 16 or more letters, digits and signs, a digit among them, and = as padding only.
+CANDIDATE = (r"""(?:(?<![\w+/.-])[+/.-]*+([\w+/.-]{2,80}+)["']?\s{0,3}[=:]\s{0,3}["']?)?"""
+             r"""(?<![\w+/.-])((?=[A-Za-z_+/.-]*+\d)[\w+/.-]{16,}+={0,2}+)""")
 SECRET_NAMES = r"(?i)token|secret|passw|pwd|api_?key|access_?key|private_?key|auth|credential"
 KNOWN_WORDS = ("example", "sample", "test", "dummy", "placeholder", "version", "release", "image", "file", "http",
                "user", "name", "page", "index", "data", "uuid", "hash", "sha256", "null", "none")
