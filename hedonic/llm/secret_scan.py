@@ -17,10 +17,28 @@ from pyspark.sql import functions as F
 
 from hedonic.llm.sizes import join_counted
 
-# An optional name and = or :, then 16 or more letters, digits and signs, a digit among them, and = as padding only.
-CANDIDATE = (r"""(?:(?<![\w+/.-])[+/.-]*+([\w+/.-]{2,80}+)["']?\s{0,3}[=:]\s{0,3}["']?)?"""
-             r"""(?<![\w+/.-])((?=[A-Za-z_+/.-]*+\d)[\w+/.-]{16,}+={0,2}+)""")
-SECRET_NAMES = r"(?i)token|secret|passw|pwd|api_?key|access_?key|private_?key|auth|credential"
+_NAME = r"(?<![\w+/.-])[+/.-]*+(?!(?:AKIA|ASIA)[A-Z0-9]{16})"
+_SET = r"""["']?\s{0,3}[=:]\s{0,3}"""
+PASSWORD_NAMES = r"(?i:passw(?:or)?d|passphrase|pwd)"
+SECRET_NAMES = (r"(?i:token(?!i[sz]|s\b)|secret(?!ar)|passw|passphrase|pwd|api[_-]?key|access[_-]?key|private[_-]?key"
+                r"|auth(?!or)|credential)")
+# Keys that their form gives away, whatever stands before them.
+KEY_FORMS = (r"(?:^|[^A-Za-z0-9])(?:(?:AKIA|ASIA)[A-Z0-9]{16}(?![A-Za-z0-9])|gh[pousr]_\w{36}|github_pat_\w{22}"
+             r"|eyJ[\w-]{8,}\.[\w-]{8,}|-----BEGIN [A-Z ]*PRIVATE KEY)")
+CANDIDATE = "|".join((
+    # A private key with all its lines.
+    r"(-----BEGIN [A-Z ]*PRIVATE KEY-----[^-]*+(?:-(?!----)[^-]*+){0,40}+-----END [A-Z ]*PRIVATE KEY-----)",
+    # The name of a password, then anything in quotes, or a word that has a digit or follows = at once.
+    _NAME + rf"(?=[\w+/.-]{{2,80}}+{_SET})(?=[\w+/.-]*?{PASSWORD_NAMES})([\w+/.-]++){_SET}"
+    r"""(?:["']((?<=")[^"\r\n]{6,128}+(?="|$)|(?<=')[^'\r\n]{6,128}+(?='|$))"""
+    r"""|((?:(?<==)|(?=[^\s\d]*+\d))[^\s"'`&;,()\[\]{}<>$]{6,128}+)(?![(\[{]))""",
+    # Another secret's name, then 8 or more letters, digits and signs with a digit, or 16 or more in quotes.
+    _NAME + rf"(?=[\w+/.-]{{2,80}}+{_SET})(?=[\w+/.-]*?{SECRET_NAMES})([\w+/.-]++){_SET}"
+    r"""["']?((?:(?=[A-Za-z_+/.-]*+\d)[\w+/.-]{8,}+|(?<=["'])[\w+/.-]{16,}+)={0,2}+)""",
+    # An optional name, then 16 or more letters, digits and signs, a digit among them, and = as padding only.
+    rf"""(?:{_NAME}([\w+/.-]{{2,80}}+){_SET}["']?)?"""
+    r"""(?<![\w+/.-])((?=[A-Za-z_+/.-]*+\d)[\w+/.-]{16,}+={0,2}+)"""))
+_NAME_GROUPS, _VALUE_GROUPS = (2, 5, 7), (1, 3, 4, 6, 8)
 KNOWN_WORDS = ("example", "sample", "test", "dummy", "placeholder", "version", "release", "image", "file", "http",
                "user", "name", "page", "index", "data", "uuid", "hash", "sha256", "null", "none")
 FEATURES = ("length", "digits", "changes", "variety", "known", "path", "named", "secret_name")
@@ -30,22 +48,28 @@ def secret_candidates(docs: DataFrame, key: str = "doc_id", text: str = "text",
                       known_words: Sequence[str] = KNOWN_WORDS) -> DataFrame:
     """``(key, digest, name, candidate)`` and the features of every candidate in every text.
 
+    ``sure`` is 1 for keys of a known form and for what is called a password.
     Null texts have none; equal candidates of one text are one row for each place.
     """
+    def groups(numbers: Sequence[int]) -> Column:
+        """What the one of these groups that took part has matched."""
+        return F.concat(*(F.regexp_extract("match", CANDIDATE, i) for i in numbers))
     found = (docs.select(F.col(key).alias("key"), F.xxhash64(F.coalesce(F.col(text), F.lit(""))).alias("digest"),
                          F.explode(F.regexp_extract_all(text, F.lit(CANDIDATE), F.lit(0))).alias("match"))
-             .select("key", "digest", F.regexp_extract("match", CANDIDATE, 1).alias("name"),
-                     F.regexp_extract("match", CANDIDATE, 2).alias("candidate")))
+             .select("key", "digest", groups(_NAME_GROUPS).alias("name"), groups(_VALUE_GROUPS).alias("candidate")))
     size = F.length("candidate")
 
     def share(pattern: str) -> Column:
         """The part of a candidate's characters that the pattern matches."""
         return 1 - F.length(F.regexp_replace("candidate", pattern, "")) / size
+    known = share("(?i)" + "|".join(known_words))
+    password = F.col("name").rlike(PASSWORD_NAMES) & (known < 0.5)
     return found.withColumns({
+        "sure": (F.col("candidate").rlike(KEY_FORMS) | password).cast("double"),
         "length": size.cast("double"), "digits": share(r"\d"),
         "changes": F.regexp_count("candidate", F.lit(r"\d(?=\D)|\D(?=\d)")) / size,
         "variety": F.size(F.array_distinct(F.split("candidate", ""))) / F.least(size, F.lit(16)),
-        "known": share("(?i)" + "|".join(known_words)),
+        "known": known,
         "path": F.regexp_count("candidate", F.lit("[/.]")).cast("double"),
         "named": (F.col("name") != "").cast("double"),
         "secret_name": F.col("name").rlike(SECRET_NAMES).cast("double")})
@@ -54,12 +78,13 @@ def secret_candidates(docs: DataFrame, key: str = "doc_id", text: str = "text",
 def findings_by_rule(candidates: DataFrame) -> DataFrame:
     """Candidates with a sure ``label``, to learn from where nobody has labelled any.
 
-    Sure secrets are named as such and mix letters and digits; sure others are
-    plain numbers, contain known words or paths, or have no name at all.
+    Sure secrets have a known form, or are named as such and mix letters and
+    digits; sure others are plain numbers or contain known words or paths. A
+    random-looking string without a name may be either and has no label.
     """
     mixed = F.col("digits").between(0.05, 0.95) & (F.col("variety") > 0.5) & (F.col("known") < 0.2)
-    label = (F.when((F.col("secret_name") == 1) & mixed, 1.0)
-             .when((F.col("secret_name") == 0) & (~mixed | (F.col("path") > 0) | (F.col("named") == 0)), 0.0))
+    label = (F.when((F.col("sure") == 1) | (F.col("secret_name") == 1) & mixed, 1.0)
+             .when((F.col("secret_name") == 0) & (~mixed | (F.col("path") > 0)), 0.0))
     return candidates.withColumn("label", label).filter("label is not null")
 
 
@@ -79,14 +104,18 @@ def fit_secret_forest(findings: DataFrame, max_rows: int = 20_000, trees: int =
 
 
 def judge_candidates(candidates: DataFrame, forest: RandomForestClassificationModel | None) -> DataFrame:
-    """``candidates`` with ``probability`` and ``secret``; without a forest, their names decide."""
+    """``candidates`` with ``probability`` and ``secret``; without a forest, their names decide.
+
+    The forest judges only what is not sure.
+    """
     if forest is None:
         judged = candidates.withColumn("probability", F.col("secret_name"))
     else:
         rows = VectorAssembler(inputCols=list(FEATURES), outputCol="features").transform(candidates)
         judged = (forest.transform(rows).withColumn("probability", vector_to_array("probability")[1])
                   .drop("features", "rawPrediction", "prediction"))
-    return judged.withColumn("secret", F.col("probability") >= 0.5)
+    return (judged.withColumn("probability", F.greatest("probability", "sure"))
+            .withColumn("secret", F.col("probability") >= 0.5))
 
 
 def redact_secrets(docs: DataFrame, judged: DataFrame, key: str = "doc_id", text: str = "text",
