@@ -40,6 +40,45 @@ TEMPLATES = (
                     "and associated documentation files, to deal in the Software without restriction"),
     Template("bsd", "Redistribution and use in source and binary forms, with or without modification, are permitted "
                     "provided that the following conditions are met"),
+    # The GNU licenses' notices differ in one word only, so their templates end soon after it.
+    Template("gpl", "under the terms of the GNU General Public License"),
+    Template("gpl", "By contrast, the GNU General Public License is intended to guarantee your freedom to share and change"),
+    Template("lgpl", "under the terms of the GNU Lesser General Public License"),
+    Template("lgpl", "under the terms of the GNU Library General Public License"),
+    Template("lgpl", "licensed under the GNU Lesser General Public License"),
+    Template("lgpl", "This version of the GNU Lesser General Public License incorporates the terms and conditions of version 3"),
+    Template("lgpl", "the Lesser General Public License, applies to some specially designated software packages"),
+    Template("agpl", "under the terms of the GNU Affero General Public License"),
+    Template("agpl", "licensed under the GNU Affero General Public License"),
+    Template("agpl", "The GNU Affero General Public License is a free, copyleft license for software and other kinds of "
+                     "works, specifically designed to ensure cooperation with the community"),
+    Template("gfdl", "under the terms of the GNU Free Documentation License"),
+    Template("apache-2", "Apache License 2.0"),
+    Template("mpl-2", "subject to the terms of the Mozilla Public License, v. 2.0"),
+    Template("mpl-2", "Mozilla Public License Version 2.0"),
+    Template("epl-2", "under the terms of the Eclipse Public License 2.0"),
+    Template("epl-2", "under the terms of the Eclipse Public License v. 2.0"),
+    Template("isc", "Permission to use, copy, modify, and/or distribute this software for any purpose with or without fee is "
+                    "hereby granted, provided that the above copyright notice and this permission notice appear in all copies"),
+    Template("zlib", "This software is provided 'as-is', without any express or implied warranty. In no event will the "
+                     "authors be held liable for any damages arising from the use of this software"),
+    Template("bsl-1", "Permission is hereby granted, free of charge, to any person or organization obtaining a copy of the "
+                      "software and accompanying documentation covered by this license"),
+    Template("unlicense", "This is free and unencumbered software released into the public domain"),
+    Template("cc0", "CC0 1.0 Universal"),
+    *(Template(f"cc-{short.lower()}", f"Creative Commons {long} {version} License")
+      for short, long in (("BY", "Attribution"), ("BY-SA", "Attribution-ShareAlike"), ("BY-ND", "Attribution-NoDerivatives"),
+                          ("BY-ND", "Attribution-NoDerivs"), ("BY-NC", "Attribution-NonCommercial"),
+                          ("BY-NC-SA", "Attribution-NonCommercial-ShareAlike"),
+                          ("BY-NC-ND", "Attribution-NonCommercial-NoDerivatives"),
+                          ("BY-NC-ND", "Attribution-NonCommercial-NoDerivs"))
+      for version in ("4.0 International", "3.0 Unported", "2.5 Generic", "2.0 Generic")),
+    *(Template(f"cc-{short.lower()}", f"CC {short}") for short in ("BY-SA", "BY-ND", "BY-NC-SA", "BY-NC-ND")),
+    *(Template("cc-by", f"CC BY {version}") for version in ("4.0", "3.0", "2.5", "2.0")),
+    *(Template(label, f"SPDX-License-Identifier: {name}") for label, name in (
+        ("mit", "MIT"), ("apache-2", "Apache-2.0"), ("gpl", "GPL"), ("lgpl", "LGPL"), ("agpl", "AGPL"), ("mpl-2", "MPL-2.0"),
+        ("bsd", "BSD"), ("isc", "ISC"), ("epl-2", "EPL-2.0"), ("zlib", "Zlib"), ("bsl-1", "BSL-1.0"),
+        ("unlicense", "Unlicense"), ("cc0", "CC0"))),
 )
 
 
