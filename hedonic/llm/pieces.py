@@ -130,13 +130,10 @@ class PieceEncoder:
         sums = np.zeros(len(data) + 1, np.uint64)
         np.cumsum(_BYTE_VALUE[data] * up[:len(data)], out=sums[1:])
         hashes = mix(np.diff(sums[bounds]) * down[bounds[:-1]])
-        half = len(hashes) // 2
-        if len(hashes) > MAX_PIECES // 2:  # a very long text: its pieces must fit the table
-            parts = [self._sized(data, bounds, hashes, slice(a, min(a + half // 2 + 1, len(hashes))))
-                     for a in range(0, len(hashes), half // 2 + 1)]
-            ids, sizes = (np.concatenate(p) for p in zip(*parts, strict=True))
-        else:
-            ids, sizes = self._sized(data, bounds, hashes, slice(0, len(hashes)))
+        step = MAX_PIECES // 2  # so many pieces fit the table, however long a text is
+        parts = [self._sized(data, bounds, hashes, slice(a, min(a + step, len(hashes))))
+                 for a in range(0, max(len(hashes), 1), step)]
+        ids, sizes = (np.concatenate(p) for p in zip(*parts, strict=True))
         return ids, np.concatenate([[0], np.cumsum(sizes, dtype=np.int64)])[rows]
 
     def _sized(self, data, bounds, hashes, part: slice) -> tuple[np.ndarray, np.ndarray]:
