@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from hedonic.llm.bpe import bpe_round_trip
+from hedonic.llm.cover_tree import highest_products
 from hedonic.llm.decontamination import benchmark_overlap, is_contaminated
 from hedonic.llm.licenses import license_notices
 from hedonic.llm.near_duplicates import near_duplicates
@@ -95,6 +96,12 @@ def group_near_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
     return near_duplicates(read_table(spark, data_dir, "documents")).select("doc_id", "group", "kept")
 
 
+def search_embeddings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The ten embeddings most like every hundredth one, by exact inner product."""
+    found = highest_products(read_table(spark, data_dir, "embeddings"), F.col("vec_id") % 100 == 0, "vec_id", "embedding")
+    return found.withColumnRenamed("id", "vec_id")
+
+
 def find_licenses(spark: SparkSession, data_dir: str) -> DataFrame:
     """The licenses that every document names, and where the plain phrases for them stand."""
     found = license_notices(read_table(spark, data_dir, "documents"))
