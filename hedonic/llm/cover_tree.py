@@ -69,35 +69,42 @@ def highest(a: np.ndarray, a_radius: np.ndarray, b: np.ndarray, b_radius: np.nda
     return limit + 1e-9 * (a_norm + a_radius[:, None]) * (b_norm + b_radius) + 1e-6
 
 
-def leaf_pairs(tree: Levels, query_radius: np.ndarray, row_radius: np.ndarray, worst: np.ndarray) -> np.ndarray:
-    """Pairs of a query leaf and a row leaf that may hold one of the scores looked for.
+def upward(tree: Levels, level: int) -> np.ndarray:
+    """The ancestor of each leaf in a level of the tree."""
+    nodes = np.arange(tree.sizes[-1])
+    for parent in reversed(tree.parents[level:]):
+        nodes = parent[nodes]
+    return nodes
 
-    Radii are negative for leaves without queries or rows. ``worst`` is the score that
-    some query in a leaf still has to beat. Both trees are descended together.
+
+def node_pairs(tree: Levels, query_level: int, query_radius: np.ndarray, row_radius: np.ndarray,
+               worst: np.ndarray) -> np.ndarray:
+    """Pairs of a query node and a row leaf that may hold one of the scores looked for.
+
+    Query nodes are those of ``query_level``. Radii are given for leaves, negative for those
+    without queries or rows; ``worst`` is the score that some query in a leaf still has to
+    beat. Queries and rows are descended together.
     """
-    radii, needs = [(query_radius, row_radius)], [worst]
-    for parent, above in zip(reversed(tree.parents), reversed(tree.sizes[:-1])):
-        step = np.linalg.norm(tree.centres[:len(parent)] - tree.centres[parent], axis=1)
-        upper = []
-        for radius in radii[0]:
-            wide = np.full(above, -1.0)
-            np.maximum.at(wide, parent, np.where(radius < 0, -1.0, radius + step))
-            upper.append(wide)
-        need = np.full(above, np.inf)
-        np.minimum.at(need, parent, needs[0])
-        radii.insert(0, tuple(upper))
-        needs.insert(0, need)
     pairs = np.zeros((1, 2), np.int64)
-    for level, size in enumerate(tree.sizes):
+    leaves = tree.centres[:tree.sizes[-1]]
+    for level in range(len(tree.sizes)):
+        sides = []
+        for own, radius in ((min(level, query_level), query_radius), (level, row_radius)):
+            nodes, centres = upward(tree, own), tree.centres[:tree.sizes[own]]
+            wide = np.full(len(centres), -1.0)
+            np.maximum.at(wide, nodes, np.where(radius < 0, -1.0, radius + np.linalg.norm(leaves - centres[nodes], axis=1)))
+            sides.append((centres, wide))
+        (queries, query_wide), (rows, row_wide) = sides
+        need = np.full(len(queries), np.inf)
+        np.minimum.at(need, upward(tree, min(level, query_level)), worst)
         if level:
-            children = [np.flatnonzero(tree.parents[level - 1] == i) for i in range(tree.sizes[level - 1])]
+            below = [np.flatnonzero(tree.parents[level - 1] == i) for i in range(tree.sizes[level - 1])]
             pairs = np.concatenate([np.zeros((0, 2), np.int64), *(
-                np.stack(np.meshgrid(children[q], children[r], indexing="ij"), -1).reshape(-1, 2) for q, r in pairs)])
-        queries, rows = radii[level]
-        centres = tree.centres[:size]
-        open_ = (highest(centres, np.maximum(queries, 0), centres, np.maximum(rows, 0)) >= needs[level][:, None])
-        open_ &= (queries >= 0)[:, None] & (rows >= 0)
-        pairs = pairs[open_[pairs[:, 0], pairs[:, 1]]]
+                np.stack(np.meshgrid(below[q] if level <= query_level else q, below[r], indexing="ij"), -1).reshape(-1, 2)
+                for q, r in pairs)])
+        hopeful = highest(queries, np.maximum(query_wide, 0), rows, np.maximum(row_wide, 0)) >= need[:, None]
+        hopeful &= (query_wide >= 0)[:, None] & (row_wide >= 0)
+        pairs = pairs[hopeful[pairs[:, 0], pairs[:, 1]]]
     return pairs
 
 
@@ -148,12 +155,12 @@ def _search(k: int):
 
 
 def _meet(queries: DataFrame, rows: DataFrame, pairs: DataFrame, k: int) -> DataFrame:
-    """Search the row leaves that ``pairs`` names for each query leaf, block by block."""
-    blocks = ["query_leaf", "query_block", "leaf", "block"]
-    asked = (queries.withColumnRenamed("leaf", "query_leaf").join(F.broadcast(pairs), "query_leaf")
-             .withColumn("query_block", block_of("id", F.col("query_blocks")))
+    """Search the row leaves that ``pairs`` names for each query ``node``, block by block."""
+    blocks = ["node", "query_block", "leaf", "block"]
+    asked = (queries.join(F.broadcast(pairs), "node")
+             .withColumn("query_block", block_of("query_id", F.col("query_blocks")))
              .withColumn("block", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)))
-             .select(*blocks, F.col("id").alias("query_id"), F.col("vector").alias("query"), "least"))
+             .select(*blocks, "query_id", "query", "least"))
     given = (rows.join(F.broadcast(pairs), "leaf").withColumn("block", block_of("id", F.col("blocks")))
              .withColumn("query_block", F.explode(F.sequence(F.lit(0), F.col("query_blocks") - 1)))
              .select(*blocks, "id", "vector"))
@@ -188,26 +195,29 @@ def highest_products(rows: DataFrame, is_query: Column, key: str = "id", vector:
                                           ["leaf", "away"])
     placed = (vectors.withColumn("at", F.arrow_udf(assign, "struct<leaf: int, away: double>")("vector"))
               .select("id", "vector", "query", "at.*").checkpoint())
-    asked = placed.filter("query").select("leaf", "id", "vector")
     leaves = placed.groupBy("leaf").agg(  # at most one row for each leaf
         F.count(F.lit(1)).alias("n"), F.max("away").alias("radius"), F.count_if("query").alias("queries"),
         F.max(F.when(F.col("query"), F.col("away"))).alias("query_radius")).toPandas().set_index("leaf")
-    size = len(tree.centres)
-    leaves = leaves.reindex(range(size)).fillna({"n": 0, "queries": 0, "radius": -1.0, "query_radius": -1.0})
+    leaves = leaves.reindex(range(len(tree.centres))).fillna({"n": 0, "queries": 0, "radius": -1.0, "query_radius": -1.0})
+    asked = placed.filter("query").select("leaf", F.col("id").alias("query_id"), F.col("vector").alias("query"))
 
-    def pairs(of: np.ndarray) -> DataFrame:
-        counts = [(int(q), int(r), -int(-leaves["queries"][q] // QUERIES), -int(-leaves["n"][r] // ROWS)) for q, r in of]
-        return spark.createDataFrame(counts, "query_leaf int, leaf int, query_blocks int, blocks int")
-    # Near rows first: they give each query scores to beat elsewhere.
+    def pairs(of: np.ndarray, queries: np.ndarray) -> DataFrame:
+        counts = [(q, r, -int(-queries[q] // QUERIES), -int(-leaves["n"][r] // ROWS)) for q, r in of.tolist()]
+        return spark.createDataFrame(counts, "node int, leaf int, query_blocks int, blocks int")
+    # The rows in a query's own leaf give it scores that others have to beat.
     own = np.repeat(np.flatnonzero(leaves["queries"] > 0), 2).reshape(-1, 2)
-    near = ranked(_meet(asked.withColumn("least", F.lit(NONE)), placed, pairs(own), k), k, "query_id").checkpoint()
-    reached = near.groupBy("query_id").agg(F.when(F.count(F.lit(1)) == k, F.min("score")).alias("least"))
-    asked = (asked.join(reached, F.col("id") == F.col("query_id"), "left")
-             .withColumn("least", F.coalesce("least", F.lit(NONE))).drop("query_id").checkpoint())
-    worst = np.full(size, np.inf)
+    near = _meet(asked.withColumnRenamed("leaf", "node").withColumn("least", F.lit(NONE)), placed,
+                 pairs(own, leaves["queries"].to_numpy()), k)
+    reached = (ranked(near, k, "query_id").groupBy("query_id")
+               .agg(F.when(F.count(F.lit(1)) == k, F.min("score")).alias("least")))
+    asked = asked.join(reached, "query_id", "left").withColumn("least", F.coalesce("least", F.lit(NONE))).checkpoint()
+    worst = np.full(len(leaves), np.inf)
     for leaf, least in asked.groupBy("leaf").agg(F.min("least")).collect():
         worst[leaf] = least
-    rest = leaf_pairs(tree, leaves["query_radius"].to_numpy(), leaves["radius"].to_numpy(), worst)
-    far = _meet(asked, placed, pairs(rest[rest[:, 0] != rest[:, 1]]), k)
-    found = near.select("query_id", "id", "score").unionByName(far)
+    # Every row goes to each query node that needs it, so nodes hold a whole block of queries where possible.
+    level = max(i for i, size in enumerate(tree.sizes) if size <= max(leaves["queries"].sum() // QUERIES, 1))
+    nodes = upward(tree, level)
+    hopeful = node_pairs(tree, level, leaves["query_radius"].to_numpy(), leaves["radius"].to_numpy(), worst)
+    asked = asked.withColumn("node", F.element_at(F.lit(nodes.tolist()).cast("array<int>"), F.col("leaf") + 1)).drop("leaf")
+    found = _meet(asked, placed, pairs(hopeful, np.bincount(nodes, leaves["queries"])), k)
     return ranked(found, k, "query_id").select("query_id", "rank", "id", "score")
