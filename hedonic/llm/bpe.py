@@ -14,6 +14,7 @@ from __future__ import annotations
 import base64
 import codecs
 import hashlib
+from collections.abc import Iterator
 from functools import lru_cache
 
 import numpy as np
@@ -153,13 +154,19 @@ def codec(path: str) -> Codec:
 
 
 def encode_bpe(text: Column, path: str) -> Column:
-    """The token ids of a text as ``array<int>``; null texts count as empty."""
-    def run(texts: pa.Array) -> pa.Array:
-        parts = []
-        for block in row_blocks(texts):
-            ids, bounds = codec(path).encode(texts[block])
-            parts.append(pa.ListArray.from_arrays(pa.array(bounds, pa.int32()), pa.array(ids, pa.int32())))
-        return pa.concat_arrays(parts) if parts else pa.array([], pa.list_(pa.int32()))
+    """The token ids of a text as ``array<int>``; null texts count as empty.
+
+    Tables are kept for one task only: a reused Python worker would hold them beside
+    the memory that later stages need.
+    """
+    def run(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        own = Codec(path)
+        for texts in batches:
+            parts = [pa.array([], pa.list_(pa.int32()))]
+            for block in row_blocks(texts):
+                ids, bounds = own.encode(texts[block])
+                parts.append(pa.ListArray.from_arrays(pa.array(bounds, pa.int32()), pa.array(ids, pa.int32())))
+            yield pa.concat_arrays(parts)
     return F.arrow_udf(run, "array<int>")(text)
 
 

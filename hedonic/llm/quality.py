@@ -57,7 +57,7 @@ def _codes(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
 
 def _count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
-        for block in row_blocks(batch["text"], 16 << 20):
+        for block in row_blocks(batch["text"], 2 << 20):
             codes, n = np.unique(_codes(batch["text"][block])[0], return_counts=True)
             yield pa.RecordBatch.from_pydict({"code": codes.astype(np.int32), "n": n.astype(np.int64)})
 
