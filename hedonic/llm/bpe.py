@@ -54,7 +54,7 @@ class Transducer:
         self.ranks = ranks
         self.prefixes = {t[:n] for t in ranks for n in range(1, len(t))}
         self.halves = lru_cache(None)(lambda token: merge(token, ranks, ranks[token]))
-        self.together = lru_cache(1 << 18)(self._together)
+        self.together = lru_cache(1 << 15)(self._together)
         self._empty()
 
     def _together(self, a: bytes, b: bytes) -> bool:

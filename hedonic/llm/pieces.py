@@ -18,7 +18,7 @@ import numpy as np
 import pyarrow as pa
 import regex
 
-from hedonic.llm.text import _power_tables, mix, raw_text, seeded
+from hedonic.llm.text import _power_tables, hash_long, mix, raw_text, seeded
 
 SPACE, LETTER, NUMBER, OTHER = range(4)
 MAX_PIECES = 1_000_000
@@ -76,8 +76,9 @@ def split_pieces(texts: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
 class PieceEncoder:
     """Token ids of texts, given a function that encodes a list of pieces.
 
-    Pieces are told apart by a 64-bit hash. The table is emptied when it holds
-    ``MAX_PIECES`` pieces, so a worker's memory does not grow with the corpus.
+    Pieces are told apart by a 64-bit hash, each in the one place of the table that its hash
+    names; a piece that lost its place to another is encoded again. The table is emptied
+    after ``MAX_PIECES`` pieces, so a worker's memory does not grow with the corpus.
     """
 
     def __init__(self, encode: Callable[[list[bytes]], Sequence[Sequence[int]]]):
@@ -85,21 +86,20 @@ class PieceEncoder:
         self._empty()
 
     def _empty(self) -> None:
-        self.known: dict[int, int] = {}
+        self.count = 0
         self.slot_hash = np.zeros(SLOTS, np.uint64)
         self.slot_entry = np.zeros(SLOTS, np.int32)
         self.ids = np.zeros(1 << 20, np.int32)
         self.starts, self.sizes = (np.zeros(MAX_PIECES + 1, np.int32) for _ in range(2))
         self.used = 0
 
-    def _learn(self, hashes: np.ndarray, pieces: list[bytes]) -> None:
+    def _learn(self, pieces: list[bytes]) -> None:
         """Encode and store new pieces."""
-        for h, ids in zip(hashes.tolist(), self.encode(pieces), strict=True):
+        for ids in self.encode(pieces):
             if self.used + len(ids) > len(self.ids):
                 self.ids = np.resize(self.ids, 2 * (len(self.ids) + len(ids)))
-            entry = len(self.known)
-            self.known[h] = entry
-            self.starts[entry], self.sizes[entry] = self.used, len(ids)
+            self.starts[self.count], self.sizes[self.count] = self.used, len(ids)
+            self.count += 1
             self.ids[self.used:self.used + len(ids)] = ids
             self.used += len(ids)
 
@@ -108,16 +108,12 @@ class PieceEncoder:
         missed = np.flatnonzero(self.slot_hash[slots] != hashes)
         if len(missed):
             new, first, back = np.unique(hashes[missed], return_index=True, return_inverse=True)
-            unknown = [i for i, h in enumerate(new.tolist()) if h not in self.known]
-            if len(self.known) + len(unknown) > MAX_PIECES:
+            if self.count + len(new) > MAX_PIECES:
                 self._empty()
                 return self._entries(data, bounds, hashes)
-            at = missed[first[unknown]]
-            self._learn(new[unknown], [data[a:b].tobytes() for a, b in
-                                       zip(bounds[at].tolist(), bounds[at + 1].tolist(), strict=True)])
-            found = np.array([self.known[h] for h in new.tolist()], np.int32)
-            entries = self.slot_entry[slots]
-            entries[missed] = found[back]
+            at, entries = missed[first], self.slot_entry[slots]
+            entries[missed] = self.count + back
+            self._learn([data[a:b].tobytes() for a, b in zip(bounds[at].tolist(), bounds[at + 1].tolist(), strict=True)])
             self.slot_hash[slots[missed]] = hashes[missed]
             self.slot_entry[slots[missed]] = entries[missed]
             return entries
@@ -129,7 +125,7 @@ class PieceEncoder:
         up, down = _power_tables(len(data) + 1)
         sums = np.zeros(len(data) + 1, np.uint64)
         np.cumsum(_BYTE_VALUE[data] * up[:len(data)], out=sums[1:])
-        hashes = mix(np.diff(sums[bounds]) * down[bounds[:-1]])
+        hashes = hash_long(mix(np.diff(sums[bounds]) * down[bounds[:-1]]), data, bounds[:-1], bounds[1:])
         step = MAX_PIECES // 2  # so many pieces fit the table, however long a text is
         parts = [self._sized(data, bounds, hashes, slice(a, min(a + step, len(hashes))))
                  for a in range(0, max(len(hashes), 1), step)]

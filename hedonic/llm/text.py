@@ -11,12 +11,14 @@ ASCII; A-Z count as a-z, other letters stay as they are.
 from __future__ import annotations
 
 from collections.abc import Iterator
+from hashlib import blake2b
 from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
 
 BLOCK_BYTES = 512 << 10
+LONG = 64  # bytes
 
 _ODD = 0x9E3779B97F4A7C15
 _MASK = (1 << 64) - 1
@@ -53,6 +55,16 @@ def _power_tables(n: int) -> tuple[np.ndarray, np.ndarray]:
     return _powers["up"], _powers["down"]
 
 
+def hash_long(hashes: np.ndarray, data: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
+    """``hashes`` with a digest in place of those of long byte strings.
+
+    Sums of powers modulo 2**64 can be equal for long strings that follow certain patterns.
+    """
+    for i in np.flatnonzero(ends - starts > LONG).tolist():
+        hashes[i] = int.from_bytes(blake2b(data[starts[i]:ends[i]].tobytes(), digest_size=8).digest())
+    return hashes
+
+
 def raw_text(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     """The UTF-8 bytes of all texts and each text's bounds in them; null is empty."""
     texts = texts.fill_null("").cast(pa.large_string())
@@ -102,7 +114,8 @@ def hash_words(texts: pa.Array, prefix_bytes: int | None = None) -> Words:
     up, down = _power_tables(len(data))
     sums = np.zeros(len(data) + 1, np.uint64)
     np.cumsum(_BYTE_VALUE[data] * up[:len(data)], out=sums[1:])
-    return Words(mix((sums[ends] - sums[starts]) * down[starts]), np.searchsorted(starts, rows))
+    hashes = hash_long(mix((sums[ends] - sums[starts]) * down[starts]), _LOWER.astype(np.uint8)[data], starts, ends)
+    return Words(hashes, np.searchsorted(starts, rows))
 
 
 def hash_ngrams(words: Words, offsets: tuple[int, ...]) -> Words:
