@@ -11,6 +11,7 @@ which all other measures follow, so a full profile is a single scan.
 
 from __future__ import annotations
 
+import math
 from collections.abc import Callable, Iterable, Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame, Window
@@ -18,7 +19,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from hedonic.functions.columns import (
-    clean_number, col, is_fractional, is_integral, is_numeric, is_string, text_nan)
+    clean_number, col, is_fractional, is_integral, is_numeric, is_string, text_nan, trimmed)
 from hedonic.session import checkpoint_root
 from hedonic.sources.tables import type_name
 
@@ -216,60 +217,68 @@ def numeric_values(df: DataFrame, columns: Sequence[str]) -> DataFrame:
             .filter(F.col("value").isNotNull()))
 
 
+def _magnitude(v: Column) -> Column:
+    """A number that grows with ``v`` and tells all orders of magnitude apart evenly."""
+    size = F.least(F.log(F.abs(v)) + 800, F.lit(1600.0))  # the smallest double has logarithm -745
+    return F.when(v > 0, size).when(v < 0, -size).otherwise(0.0)
+
+
+def _itself(v: Column) -> Column:
+    return v
+
+
 def exact_quantiles(df: DataFrame, columns: Sequence[str],
                     probs: Sequence[float] = (0.25, 0.5, 0.75),
                     buckets: int = 4096) -> DataFrame:
-    """Exact quantiles with linear interpolation, without sorting a column in one task.
+    """Exact quantiles with linear interpolation, without sorting a column.
 
     For probability q over n values the result is the value at 0-based rank
     q * (n - 1), interpolated between its neighbours. Values are first
-    reduced to (column, value, multiplicity); each column's range is cut into
-    equal-width buckets whose counts give every bucket's starting rank, and
-    only the few buckets holding a wanted rank are ranked value by value.
-    Returns (column_name, q, value).
+    reduced to (column, value, multiplicity). The range that holds a wanted rank is cut
+    into buckets again and again, first by magnitude and then evenly, until one value is
+    left. Each step only counts per bucket and goes on between the smallest and largest
+    value in the bucket found, so crowded values cost a few more steps, but no task more
+    work. Returns (column_name, q, value).
     """
     spark = df.sparkSession
+    schema = "column_name string, q double, value double"
     if not columns:
-        return spark.createDataFrame([], "column_name string, q double, value double")
+        return spark.createDataFrame([], schema)
     checkpoint_root(spark)
     counts = (numeric_values(df, columns)
               .groupBy("column_name", "value").agg(F.count(F.lit(1)).alias("n"))
               .checkpoint())
-    bounds = counts.groupBy("column_name").agg(
-        F.min("value").alias("lo"), F.max("value").alias("hi"), F.sum("n").alias("total"))
-    # One row per column: the size is bounded by the schema, not the data.
-    binned = counts.join(F.broadcast(bounds), "column_name").withColumn(
-        "bucket", F.when(F.col("hi") > F.col("lo"), F.least(
-            F.floor((F.col("value") - F.col("lo")) / (F.col("hi") - F.col("lo")) * buckets),
-            F.lit(buckets - 1))).otherwise(F.lit(0)).cast("int"))
-    # At most ``buckets`` rows per column.
-    per_bucket = (binned.groupBy("column_name", "bucket").agg(F.sum("n").alias("bn"))
-                  .withColumn("end", F.sum("bn").over(
-                      Window.partitionBy("column_name").orderBy("bucket")))
-                  .withColumn("start", F.col("end") - F.col("bn")))
-    targets = (bounds.select("column_name", "total",
-                             F.explode(F.array(*[F.lit(float(p)) for p in probs])).alias("q"))
-               .withColumn("pos", F.col("q") * (F.col("total") - 1))
-               .withColumn("r", F.explode(F.array(F.floor("pos"), F.ceil("pos"))))
-               .select("column_name", "q", "pos", F.col("r").cast("bigint").alias("r")))
-    located = (per_bucket.join(F.broadcast(targets), "column_name")
-               .filter((F.col("r") >= F.col("start")) & (F.col("r") < F.col("end")))
-               .select("column_name", "q", "pos", "r", "bucket", "start"))
-    # Wanted buckets: at most two per column and probability.
-    wanted = located.select("column_name", "bucket", "start").distinct()
-    ranked = (binned.join(F.broadcast(wanted), ["column_name", "bucket"])
-              .withColumn("cum", F.col("start") + F.sum("n").over(
-                  Window.partitionBy("column_name", "bucket").orderBy("value")
-                  .rowsBetween(Window.unboundedPreceding, Window.currentRow)))
-              .withColumn("first", F.col("cum") - F.col("n"))
-              .select("column_name", "bucket", "value", "first", "cum"))
-    hits = (ranked.join(F.broadcast(located.drop("start")), ["column_name", "bucket"])
-            .filter((F.col("r") >= F.col("first")) & (F.col("r") < F.col("cum")))
-            .select("column_name", "q", "pos", "r", "value"))
-    lo_hi = hits.groupBy("column_name", "q", "pos").agg(
-        F.min_by("value", "r").alias("v0"), F.max_by("value", "r").alias("v1"))
-    return lo_hi.select("column_name", "q", (F.col("v0") + (F.col("pos") - F.floor("pos"))
-                                             * (F.col("v1") - F.col("v0"))).alias("value"))
+    # One row per column; what the loop keeps is bounded by columns and probabilities.
+    bounds = {r["column_name"]: r for r in counts.groupBy("column_name").agg(
+        F.min("value").alias("lo"), F.max("value").alias("hi"), F.sum("n").alias("total")).collect()}
+    places = {(c, q): q * (r["total"] - 1) for c, r in bounds.items() for q in probs}
+    ranges = {(c, rank): (bounds[c]["lo"], bounds[c]["hi"], 0)
+              for (c, _), at in places.items() for rank in (math.floor(at), math.ceil(at))}
+    scale = _magnitude
+    while any(lo != hi for lo, hi, _ in ranges.values()):
+        ranks: dict[tuple, list[int]] = {}
+        for (c, rank), (lo, hi, below) in ranges.items():
+            if lo != hi:
+                ranks.setdefault((c, lo, hi, below), []).append(rank)
+        wanted = spark.createDataFrame([(*r, ranks[r]) for r in ranks],
+                                       "column_name string, lo double, hi double, below long, ranks array<long>")
+        share = (scale(F.col("value")) - scale(F.col("lo"))) / (scale(F.col("hi")) - scale(F.col("lo")))
+        # Values of one magnitude and sign may be left where the scale no longer parts them.
+        bucket = F.when(scale(F.col("hi")) > scale(F.col("lo")), F.least(F.floor(share * buckets), F.lit(buckets - 1)))
+        per_bucket = (counts.join(F.broadcast(wanted), "column_name").filter("value between lo and hi")
+                      .groupBy("column_name", "lo", "hi", "below", "ranks", F.coalesce(bucket, F.lit(0)).alias("bucket"))
+                      .agg(F.sum("n").alias("n"), F.min("value").alias("least"), F.max("value").alias("most")))
+        in_order = Window.partitionBy("column_name", "lo", "hi").orderBy("bucket")
+        found = (per_bucket.withColumn("start", F.col("below") + F.sum("n").over(in_order) - F.col("n"))
+                 .withColumn("rank", F.explode("ranks")).filter("rank >= start and rank < start + n")
+                 .select("column_name", "rank", "least", "most", "start").collect())
+        ranges |= {(r["column_name"], r["rank"]): (r["least"], r["most"], r["start"]) for r in found}
+        scale = _itself
+    rows = []
+    for (c, q), at in places.items():
+        low, high = (ranges[c, rank][0] for rank in (math.floor(at), math.ceil(at)))
+        rows.append((c, float(q), low if low == high else low + (at - math.floor(at)) * (high - low)))
+    return spark.createDataFrame(rows, schema)
 
 
 def numeric_stats(df: DataFrame, numeric: Sequence[str]) -> DataFrame:
@@ -348,6 +357,36 @@ def summary_stats(df: DataFrame) -> DataFrame:
                     "mean", "stddev", "min", "p25", "p50", "p75", "max", "min_text", "max_text"))
 
 
+# Text that reads as a number: optional sign, digits, and perhaps a point and more digits.
+NUMBER_TEXT = r"^[+-]?[0-9]+(\.[0-9]+)?$"
+
+
+def delivered_summary(df: DataFrame) -> DataFrame:
+    """Summary of every column of a raw delivery, in which numbers may arrive as text.
+
+    ``count`` is the number of values neither null nor NaN, ``numbers`` how many of these are
+    numbers or read as one; mean, sample deviation, extremes and exact quartiles are
+    taken over the numbers. Text columns also give their smallest and largest text.
+    """
+    names, types = df.columns, {f.name: f.dataType for f in df.schema.fields}
+    text = [c for c in names if is_string(types[c])]
+
+    def number(c: str) -> Column:
+        if is_string(types[c]):
+            return F.when(trimmed(col(c)).rlike(NUMBER_TEXT), trimmed(col(c)).try_cast("double"))
+        return clean_number(col(c), types[c])
+    numbers = df.select(*[number(c).alias(c) for c in names])
+    quartiles = (exact_quantiles(numbers, names).groupBy("column_name").pivot("q", [0.25, 0.5, 0.75])
+                 .agg(F.first("value")).toDF("column_name", "p25", "p50", "p75"))
+    # Every side has at most one row per column: bounded by the schema.
+    return (columns_frame(df)
+            .join(F.broadcast(numeric_stats(numbers, names).withColumnRenamed("count", "numbers")), "column_name")
+            .join(F.broadcast(quartiles), "column_name", "left")
+            .join(F.broadcast(text_extremes(df, text)), "column_name", "left")
+            .select("column_name", "data_type", F.coalesce("count", "numbers").alias("count"), "numbers", "mean",
+                    "stddev", "min", "p25", "p50", "p75", "max", "min_text", "max_text"))
+
+
 def describe_numeric(df: DataFrame) -> DataFrame:
     """Count, mean, sample deviation, min and max of every numeric column,
     over values neither null nor NaN."""

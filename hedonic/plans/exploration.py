@@ -101,6 +101,11 @@ def summary_stats(spark: SparkSession, data_dir: str) -> DataFrame:
     return profiling.summary_stats(tables.balanced(Inputs(spark, data_dir).sales))
 
 
+def scoring_summary(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Summary of every column of the homes to score as delivered, numbers in text included."""
+    return profiling.delivered_summary(Inputs(spark, data_dir).homes)
+
+
 def describe_stats(spark: SparkSession, data_dir: str) -> DataFrame:
     """Count, mean, deviation, min and max on the training part of cleaned sales."""
     return profiling.describe_numeric(training_part(Inputs(spark, data_dir).clean_sales()))
