@@ -101,7 +101,7 @@ def assemble_features(spark: SparkSession, data_dir: str) -> DataFrame:
 def recode_small_slots(spark: SparkSession, data_dir: str, limit: int = 20) -> DataFrame:
     """Codes of the feature slots with at most ``limit`` distinct values."""
     p = prepare(spark, data_dir)
-    train = training_part(_assembled(p))
+    train = labelled(training_part(_assembled(p)))
     model = feats.recoder(limit).fit(train)
     return spark.createDataFrame(feats.recode_table(model), "slot int, value double, code int")
 

@@ -9,7 +9,7 @@ only table brought to the driver.
 
 from __future__ import annotations
 
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
@@ -92,6 +92,10 @@ class ColumnSpec:
     required: tuple[str, ...]
     drop_listed: tuple[str, ...]
 
+    def keeping(self, *columns: str) -> ColumnSpec:
+        """This dictionary, with the given columns not listed for dropping."""
+        return replace(self, drop_listed=tuple(c for c in self.drop_listed if c not in columns))
+
     def training_schema(self) -> T.StructType:
         return T.StructType([T.StructField(n, spark_type(self.training_types[n]))
                              for n in self.names])
