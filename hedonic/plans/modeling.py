@@ -26,7 +26,7 @@ from hedonic.plans import exploration
 from hedonic.plans.common import (
     SPLIT_SEED, Inputs, holdout_part, labelled, training_part)
 from hedonic.session import work_folder
-from hedonic.sources import runs
+from hedonic.sources import csv, runs, tables
 from hedonic.sources.tables import KEY, LABEL
 
 PROFILE_FEATURES = ("GrLivArea", "OverallQual", "GarageCars")
@@ -326,6 +326,34 @@ def load_model(spark: SparkSession, path: str, scoring_input: DataFrame) -> Pipe
     return PipelineModel.load(f"{path}/pipeline")
 
 
+def land_csv(spark: SparkSession, sales: str, homes: str, spec: DataFrame, folder: str | None = None,
+             quoted_breaks: bool = False) -> str:
+    """Load CSV deliveries of both raw tables into a data folder, which every job here can take.
+
+    Columns get the types that the data dictionary ``spec`` declares. Returns the folder.
+    """
+    folder = folder or work_folder(spark, "deliveries")
+    declared = tables.load_spec(spec)
+    for name, path, types in ((tables.SALES, sales, declared.training_types), (tables.SCORING, homes, declared.scoring_types)):
+        schema = csv.declared_schema(spark, path, types)
+        csv.read_csv(spark, path, schema, quoted_breaks=quoted_breaks).write.parquet(tables.table_path(folder, name))
+    spec.write.parquet(tables.table_path(folder, tables.SPEC))
+    return folder
+
+
+def submit_from_csv(spark: SparkSession, sales: str, homes: str, spec: DataFrame, root: str | None = None,
+                    quoted_breaks: bool = False) -> Submission:
+    """The whole pricing flow from CSV deliveries: load, profile, clean, fit, score and publish.
+
+    The profile of the sales is written to ``profile`` under ``root``, beside the model, its
+    holdout error and the prices as CSV.
+    """
+    root = root or work_folder(spark, "csv_submissions")
+    folder = land_csv(spark, sales, homes, spec, f"{root}/tables", quoted_breaks)
+    exploration.profile_raw_sales(spark, folder, f"{root}/profile")
+    return submit(spark, folder, "elastic_net", root)
+
+
 def elastic_net_submission(spark: SparkSession, data_dir: str) -> DataFrame:
     """Elastic-net prices of every home to score, stored as a versioned run."""
     return submit(spark, data_dir, "elastic_net").predictions
