@@ -88,25 +88,11 @@ def text_nan(c: Column) -> Column:
     return F.lower(trimmed(c)) == F.lit("nan")
 
 
-def safe_corr(y: Column, x: Column) -> Column:
-    """Pearson correlation over rows where both sides are non-null.
-
-    Null, instead of an error, when either side is constant or fewer than two
-    pairs exist; clamped to [-1, 1] against rounding.
-    """
-    r = F.try_divide(F.regr_sxy(y, x), F.sqrt(F.regr_sxx(y, x) * F.regr_syy(y, x)))
-    return clamp_unit(r)
-
-
 def clamp_unit(c: Column) -> Column:
     """Clamp to [-1, 1], keeping null (``least``/``greatest`` alone skip nulls)."""
     return F.when(c.isNotNull(), F.greatest(F.lit(-1.0), F.least(F.lit(1.0), c)))
 
 
-def pair_count(y: Column, x: Column) -> Column:
-    return F.regr_count(y, x)
-
-
 def unit_hash(key: Column, seed: int) -> Column:
     """A value in [0, 1) from the first 8 hex digits of md5('<seed>:<key>').
 

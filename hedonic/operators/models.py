@@ -27,7 +27,9 @@ ELASTIC_NET = {"maxIter": 10, "regParam": 0.3, "elasticNetParam": 0.8}
 FOREST = {"numTrees": 20, "maxDepth": 20, "minInstancesPerNode": 2, "bootstrap": True,
           "maxBins": 350}
 FOREST_SEED = 20240601
+# Partitions that a forest is fitted on: one for each so many rows, but enough for a few machines.
 FOREST_PARTITIONS = 16
+FOREST_ROWS = 20_000
 
 
 def regression_metrics(df: DataFrame, label: str = LABEL, prediction: str = PREDICTION) -> DataFrame:
@@ -97,7 +99,8 @@ def fit_pipeline(train: DataFrame, features: feats.FeatureSet, model: str,
         return Pipeline(stages=stages + [elastic_net(**overrides)]).fit(train)
     if model == "random_forest":
         # Trees are drawn partition by partition, so equal rows must lie alike in every run.
-        train = train.repartition(FOREST_PARTITIONS, KEY).sortWithinPartitions(KEY, F.xxhash64(*train.columns))
+        parts = max(FOREST_PARTITIONS, -(-train.count() // FOREST_ROWS))
+        train = train.repartition(parts, KEY).sortWithinPartitions(KEY, F.xxhash64(*train.columns))
         feature_model = feats.fit_features(train, features, recode=False)
         bins = category_bins(feature_model)
         rf = forest(max_bins=bins, **overrides)

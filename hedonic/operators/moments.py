@@ -3,11 +3,12 @@
 Pearson correlation and sample covariance of a pair must use only the rows
 where both values are present. For k columns that is k*(k-1)/2 separate
 filtered aggregates; as Spark aggregate expressions they make a very wide,
-slow plan. Instead each partition computes its moment sums for every pair
-at once with a few matrix products (masked Gram matrices) in numpy, emits
-one small row per pair, and Spark sums those rows per pair. Values are
-shifted by each column's global mean first, so the sums of squares do not
-cancel catastrophically.
+slow plan. Instead each batch of rows gives its moments for every pair in numpy, one
+small row per pair and partition, and Spark merges these.
+
+All deviations are taken from the mean of the pair's own rows: first within the
+batch, then, when moments are merged, from the mean over all partitions. So no digits are
+lost where a pair's rows lie far from zero or from the rest of their columns.
 """
 
 from __future__ import annotations
@@ -20,49 +21,37 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from hedonic.functions.columns import clamp_unit, clean_number, col
-from hedonic.operators.profiling import numeric_values
-
-_SUMS = ("n", "sa", "sb", "saa", "sbb", "sab")
-_RANGES = ("mina", "maxa", "minb", "maxb")
-_SCHEMA = "i int, j int, " + ", ".join(f"{s} double" for s in _SUMS + _RANGES)
-
-
-def _partition_sums(shift: np.ndarray, pairs: np.ndarray):
-    """mapInPandas body: masked Gram sums of the partition for the wanted pairs."""
-    k = len(shift)
-
-    def run(batches):
-        n = np.zeros((k, k))
-        s = np.zeros((k, k))
-        ss = np.zeros((k, k))
-        sxy = np.zeros((k, k))
-        low = np.full((k, k), np.inf)  # of column i where column j is present
-        high = np.full((k, k), -np.inf)
-        seen = False
-        for pdf in batches:
-            if pdf.empty:
-                continue
-            seen = True
-            x = pdf.to_numpy(dtype=float, na_value=np.nan) - shift
-            m = (~np.isnan(x)).astype(float)
-            xz = np.where(m > 0, x, 0.0)
-            n += m.T @ m
-            s += xz.T @ m
-            ss += (xz * xz).T @ m
-            sxy += xz.T @ xz
-            for j in range(k):
-                both = m * m[:, j:j + 1] > 0
-                low[:, j] = np.minimum(low[:, j], np.where(both, x, np.inf).min(axis=0))
-                high[:, j] = np.maximum(high[:, j], np.where(both, x, -np.inf).max(axis=0))
-        if not seen:
-            return
-        a, b = pairs[:, 0], pairs[:, 1]
-        yield pd.DataFrame({"i": a.astype("int32"), "j": b.astype("int32"),
-                            "n": n[a, b], "sa": s[a, b], "sb": s[b, a],
-                            "saa": ss[a, b], "sbb": ss[b, a], "sab": sxy[a, b],
-                            "mina": low[a, b], "maxa": high[a, b],
-                            "minb": low[b, a], "maxb": high[b, a]})
-    return run
+
+# Rows, means, sums of squared deviations and of their products.
+_MOMENTS = ("n", "ma", "mb", "saa", "sbb", "sab")
+_SCHEMA = "pair int, " + ", ".join(f"{m} double" for m in _MOMENTS)
+
+
+def _batch_moments(x: np.ndarray, pairs: Sequence[tuple[int, int]]) -> np.ndarray:
+    """One row of moments for each pair of columns."""
+    known = ~np.isnan(x)
+    found = np.zeros((len(pairs), len(_MOMENTS)))
+    for p, (i, j) in enumerate(pairs):
+        both = known[:, i] & known[:, j]
+        n = np.count_nonzero(both)
+        if n:
+            a, b = x[both, i], x[both, j]
+            first = a[0], b[0]  # taken off first, so that equal values have no deviation at all
+            a, b = a - first[0], b - first[1]
+            ma, mb = a.mean(), b.mean()
+            a, b = a - ma, b - mb
+            found[p] = n, first[0] + ma, first[1] + mb, a @ a, b @ b, a @ b
+    return found
+
+
+def merge_moments(a: np.ndarray, b: np.ndarray) -> np.ndarray:
+    """The moments of two sets of rows taken together."""
+    n = a[:, 0] + b[:, 0]
+    share = np.divide(b[:, 0], n, out=np.zeros(len(n)), where=n > 0)
+    apart = b[:, 1:3] - a[:, 1:3]
+    weight = a[:, 0] * share
+    return np.column_stack([n, a[:, 1:3] + apart * share[:, None], a[:, 3:] + b[:, 3:] + weight[:, None] * np.column_stack(
+        [apart[:, 0] ** 2, apart[:, 1] ** 2, apart[:, 0] * apart[:, 1]])])
 
 
 def pairwise_moments(df: DataFrame, columns: Sequence[str],
@@ -78,29 +67,35 @@ def pairwise_moments(df: DataFrame, columns: Sequence[str],
     out_schema = "column_a string, column_b string, pairs bigint, covariance double, correlation double"
     if not pairs:
         return spark.createDataFrame([], out_schema)
-    cols = list(columns)
-    index = {c: i for i, c in enumerate(cols)}
-    # One row per column: bounded by the schema.
-    means = {r["column_name"]: r["m"] for r in numeric_values(df, cols)
-             .groupBy("column_name").agg(F.avg("value").alias("m")).collect()}
-    shift = np.array([means.get(c) or 0.0 for c in cols], dtype=float)
-    pair_idx = np.array([(index[a], index[b]) for a, b in pairs], dtype=int)
+    index = {c: i for i, c in enumerate(columns)}
+    wanted = [(index[a], index[b]) for a, b in pairs]
+
+    def partition(batches):
+        total = np.zeros((len(wanted), len(_MOMENTS)))
+        for batch in batches:
+            total = merge_moments(total, _batch_moments(batch.to_numpy(dtype=float, na_value=np.nan), wanted))
+        some = np.flatnonzero(total[:, 0])
+        yield pd.DataFrame(dict(zip(("pair", *_MOMENTS), (some.astype("int32"), *total[some].T))))
+
     types = {f.name: f.dataType for f in df.schema.fields}
-    values = df.select(*[clean_number(col(c), types[c]).alias(f"v{i}") for i, c in enumerate(cols)])
-    sums = (values.mapInPandas(_partition_sums(shift, pair_idx), _SCHEMA)
-            .groupBy("i", "j").agg(*[F.sum(s).alias(s) for s in _SUMS],
-                                 *[(F.min if s.startswith("min") else F.max)(s).alias(s) for s in _RANGES]))
-    names = spark.createDataFrame([(index[a], index[b], a, b) for a, b in pairs],
-                                  "i int, j int, column_a string, column_b string")
+    values = df.select(*[clean_number(col(c), types[c]).alias(f"v{i}") for i, c in enumerate(columns)])
+    # One row for each pair and partition, merged for each pair in any order.
+    parts = values.mapInPandas(partition, _SCHEMA)
+
+    def merge(rows: pd.DataFrame) -> pd.DataFrame:
+        total = np.zeros((1, len(_MOMENTS)))
+        for row in rows.sort_values(list(_MOMENTS))[list(_MOMENTS)].to_numpy():
+            total = merge_moments(total, row[None])
+        return pd.DataFrame(total, columns=list(_MOMENTS)).assign(pair=rows["pair"].iloc[0])
+    merged = parts.groupBy("pair").applyInPandas(merge, _SCHEMA)
+    names = spark.createDataFrame([(p, a, b) for p, (a, b) in enumerate(pairs)],
+                                  "pair int, column_a string, column_b string")
     n = F.col("n")
-    co = F.col("sab") - F.col("sa") * F.col("sb") / n
-    va = F.col("saa") - F.col("sa") * F.col("sa") / n
-    vb = F.col("sbb") - F.col("sb") * F.col("sb") / n
-    varies = (F.col("mina") < F.col("maxa")) & (F.col("minb") < F.col("maxb"))
-    corr = F.when((n >= 2) & varies & (va > 0) & (vb > 0), co / F.sqrt(va) / F.sqrt(vb))
+    corr = F.when((n >= 2) & (F.col("saa") > 0) & (F.col("sbb") > 0),
+                  F.col("sab") / F.sqrt("saa") / F.sqrt("sbb"))
     # One row per wanted pair on both sides: bounded by the schema.
-    return (names.join(F.broadcast(sums), ["i", "j"], "left")
+    return (names.join(F.broadcast(merged), "pair", "left")
             .select("column_a", "column_b",
                     F.coalesce(n, F.lit(0.0)).cast("bigint").alias("pairs"),
-                    F.when(n >= 2, co / (n - 1)).alias("covariance"),
+                    F.when(n >= 2, F.col("sab") / (n - 1)).alias("covariance"),
                     clamp_unit(corr).alias("correlation")))

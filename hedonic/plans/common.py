@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from hedonic.functions.columns import unit_hash
 from hedonic.operators import cleaning
+from hedonic.operators.rows import SchemaMismatch
 from hedonic.sources import tables
 from hedonic.sources.tables import KEY, LABEL
 
@@ -46,6 +47,13 @@ class Inputs:
     def feed(self) -> DataFrame:
         return self.table(tables.FEED)
 
+    def check_sales(self) -> None:
+        """Stop if the sales' columns or types differ from the dictionary; reads no rows."""
+        expected, actual = self.spec.training_schema(), self.sales.schema
+        differing = {(f.name, f.dataType) for f in expected} ^ {(f.name, f.dataType) for f in actual}
+        if differing:
+            raise SchemaMismatch(f"{tables.SALES} differs from the dictionary in {sorted({n for n, _ in differing})}")
+
     def clean_sales(self) -> DataFrame:
         """Cleaned sales; the scan is balanced since a wide de-duplication follows."""
         return cleaning.clean_training_sales(tables.balanced(self.sales), self.spec)

@@ -227,13 +227,18 @@ def cast_text_to_int(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def quarantine_unparsable_values(spark: SparkSession, data_dir: str,
-                                 output: str | None = None) -> DataFrame:
+                                 output: str | None = None, converted: str | None = None) -> DataFrame:
     """Numeric fields delivered as text that do not read as integers.
 
-    Writes the quarantine table and returns it read back; the converted rows
-    go on with null in place of each bad value (``cleaning.cast_text_to_int``).
+    Writes the quarantine table to ``output`` and returns it read back. The rows of both
+    tables go on with integers, and null in place of each bad value: they are written
+    under ``converted``, which is a data folder as well.
     """
     inp = Inputs(spark, data_dir)
+    converted = converted or work_folder(spark, "converted")
+    for name, table in ((tables.SALES, inp.sales), (tables.SCORING, inp.homes)):
+        (cleaning.cast_text_to_int(table, text_delivered_numbers(inp, name))
+         .write.mode("errorifexists").parquet(tables.table_path(converted, name)))
     parts = [cleaning.quarantine_unparsable(inp.sales, tables.SALES,
                                             text_delivered_numbers(inp, tables.SALES)),
              cleaning.quarantine_unparsable(inp.homes, tables.SCORING,

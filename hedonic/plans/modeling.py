@@ -54,9 +54,11 @@ def prepare(spark: SparkSession, data_dir: str) -> Prepared:
     """Clean the sales once and store them for the steps that follow.
 
     They are written, not cached: a cache would outlive the job, and be found
-    again by path after the raw table has changed.
+    again by path after the raw table has changed. Sales that do not match the data
+    dictionary stop the job before anything is fitted.
     """
     inp = Inputs(spark, data_dir)
+    inp.check_sales()
     folder = work_folder(spark, "clean_sales")
     inp.clean_sales().write.parquet(folder)
     clean = spark.read.parquet(folder)
