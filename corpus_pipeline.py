@@ -15,8 +15,7 @@ from pyspark.sql import functions as F
 from hedonic.llm.bpe import encode_bpe
 from hedonic.llm.decontamination import benchmark_overlap, is_contaminated, text_digest
 from hedonic.llm.near_duplicates import near_duplicates
-from hedonic.llm.quality import score_quality
-from hedonic.llm.queries import trusted_documents
+from hedonic.llm.queries import score_by_trusted
 from hedonic.llm.secret_scan import (findings_by_rule, fit_secret_forest, judge_candidates,
                                      redact_secrets, secret_candidates)
 from hedonic.llm.sizes import join_counted
@@ -26,8 +25,7 @@ from hedonic.sources.tables import read_table
 
 def drop_poor_text(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Without documents unlike all trusted text in their language."""
-    scored = score_quality(docs, trusted_documents(spark, docs, data_dir))
-    return scored.filter("accepted").select(*docs.columns)
+    return score_by_trusted(spark, docs, data_dir).filter("accepted").select(*docs.columns)
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:

@@ -77,18 +77,18 @@ def find_benchmark_passages(spark: SparkSession, data_dir: str) -> DataFrame:
                         is_contaminated(F.col("n_hit"), F.col("n_words")).alias("contaminated"))
 
 
-def trusted_documents(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """The documents whose label says that their quality is good."""
+def score_by_trusted(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
+    """``docs`` scored against those whose label says that their quality is good."""
     good = (read_table(spark, data_dir, "labels").filter("quality = 1 and doc_id is not null")
-            .select("doc_id").distinct())
-    return join_counted(docs, good, "doc_id", "left_semi")
+            .select(F.col("doc_id").alias("_good")).distinct())
+    marked = join_counted(docs, good, F.col("doc_id") == F.col("_good"), "left")
+    return score_quality(marked, F.col("_good").isNotNull()).drop("_good")
 
 
 def score_document_quality(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every document's perplexity under a model of the good ones, and whether it is accepted."""
-    documents = read_table(spark, data_dir, "documents")
-    return (score_quality(documents, trusted_documents(spark, documents, data_dir))
-            .select("doc_id", "lang", "perplexity", "accepted"))
+    documents = read_table(spark, data_dir, "documents").select("doc_id", "lang", "text")
+    return score_by_trusted(spark, documents, data_dir).select("doc_id", "lang", "perplexity", "accepted")
 
 
 def group_near_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
