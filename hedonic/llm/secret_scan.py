@@ -16,6 +16,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from hedonic.llm.sizes import join_counted
+from hedonic.llm.words import let
 
 _NAME = r"(?<![\w+/.-])[+/.-]*+(?!(?:AKIA|ASIA)[A-Z0-9]{16})"
 _SET = r"""["']?\s{0,3}[=:]\s{0,3}"""
@@ -27,16 +28,16 @@ KEY_FORMS = (r"(?:^|[^A-Za-z0-9])(?:(?:AKIA|ASIA)[A-Z0-9]{16}(?![A-Za-z0-9])|gh[
              r"|eyJ[\w-]{8,}\.[\w-]{8,}|-----BEGIN [A-Z ]*PRIVATE KEY)")
 CANDIDATE = "|".join((
     # A private key with all its lines.
-    r"(-----BEGIN [A-Z ]*PRIVATE KEY-----[^-]*+(?:-(?!----)[^-]*+){0,40}+-----END [A-Z ]*PRIVATE KEY-----)",
+    r"(-----BEGIN [A-Z ]*PRIVATE KEY-----[^-]*+(?:-(?!----)[^-]*+)*+-----END [A-Z ]*PRIVATE KEY-----)",
     # The name of a password, then anything in quotes, or a word that has a digit or follows = at once.
-    _NAME + rf"(?=[\w+/.-]{{2,80}}+{_SET})(?=[\w+/.-]*?{PASSWORD_NAMES})([\w+/.-]++){_SET}"
-    r"""(?:["']((?<=")[^"\r\n]{6,128}+(?="|$)|(?<=')[^'\r\n]{6,128}+(?='|$))"""
-    r"""|((?:(?<==)|(?=[^\s\d]*+\d))[^\s"'`&;,()\[\]{}<>$]{6,128}+)(?![(\[{]))""",
+    _NAME + rf"(?=[\w+/.-]{{2,}}+{_SET})(?=[\w+/.-]*?{PASSWORD_NAMES})([\w+/.-]++){_SET}"
+    r"""(?:["']((?<=")[^"\r\n]{6,}+(?="|$)|(?<=')[^'\r\n]{6,}+(?='|$))"""
+    r"""|((?:(?<==)|(?=[^\s\d]*+\d))[^\s"'`&;,()\[\]{}<>$]{6,}+)(?![(\[{]))""",
     # Another secret's name, then 8 or more letters, digits and signs with a digit, or 16 or more in quotes.
-    _NAME + rf"(?=[\w+/.-]{{2,80}}+{_SET})(?=[\w+/.-]*?{SECRET_NAMES})([\w+/.-]++){_SET}"
+    _NAME + rf"(?=[\w+/.-]{{2,}}+{_SET})(?=[\w+/.-]*?{SECRET_NAMES})([\w+/.-]++){_SET}"
     r"""["']?((?:(?=[A-Za-z_+/.-]*+\d)[\w+/.-]{8,}+|(?<=["'])[\w+/.-]{16,}+)={0,2}+)""",
     # An optional name, then 16 or more letters, digits and signs, a digit among them, and = as padding only.
-    rf"""(?:{_NAME}([\w+/.-]{{2,80}}+){_SET}["']?)?"""
+    rf"""(?:{_NAME}([\w+/.-]{{2,}}+){_SET}["']?)?"""
     r"""(?<![\w+/.-])((?=[A-Za-z_+/.-]*+\d)[\w+/.-]{16,}+={0,2}+)"""))
 _NAME_GROUPS, _VALUE_GROUPS = (2, 5, 7), (1, 3, 4, 6, 8)
 KNOWN_WORDS = ("example", "sample", "test", "dummy", "placeholder", "version", "release", "image", "file", "http",
@@ -46,17 +47,17 @@ FEATURES = ("length", "digits", "changes", "variety", "known", "path", "named",
 
 def secret_candidates(docs: DataFrame, key: str = "doc_id", text: str = "text",
                       known_words: Sequence[str] = KNOWN_WORDS) -> DataFrame:
-    """``(key, digest, name, candidate)`` and the features of every candidate in every text.
+    """``(key, digest, place, name, candidate)`` and the features of every candidate in every text.
 
     ``sure`` is 1 for keys of a known form and for what is called a password.
-    Null texts have none; equal candidates of one text are one row for each place.
+    Null texts have none; ``place`` counts a text's candidates from 0.
     """
     def groups(numbers: Sequence[int]) -> Column:
         """What the one of these groups that took part has matched."""
         return F.concat(*(F.regexp_extract("match", CANDIDATE, i) for i in numbers))
     found = (docs.select(F.col(key).alias("key"), F.xxhash64(F.coalesce(F.col(text), F.lit(""))).alias("digest"),
-                         F.explode(F.regexp_extract_all(text, F.lit(CANDIDATE), F.lit(0))).alias("match"))
-             .select("key", "digest", groups(_NAME_GROUPS).alias("name"), groups(_VALUE_GROUPS).alias("candidate")))
+                         F.posexplode(F.regexp_extract_all(text, F.lit(CANDIDATE), F.lit(0))).alias("place", "match"))
+             .select("key", "digest", "place", groups(_NAME_GROUPS).alias("name"), groups(_VALUE_GROUPS).alias("candidate")))
     size = F.length("candidate")
 
     def share(pattern: str) -> Column:
@@ -120,12 +121,30 @@ def judge_candidates(candidates: DataFrame, forest: RandomForestClassificationMo
 
 def redact_secrets(docs: DataFrame, judged: DataFrame, key: str = "doc_id", text: str = "text",
                    mark: str = "[secret]") -> DataFrame:
-    """``docs`` with each secret of a text replaced by ``mark``; other texts and columns stay as they are."""
-    secrets = (judged.filter("secret").groupBy(F.col("key").alias("_key"), F.col("digest").alias("_digest"))
-               .agg(F.sort_array(F.collect_set("candidate"), asc=False).alias("_secrets")))
+    """``docs`` with each secret of a text replaced by ``mark``; other texts and columns stay as they are.
+
+    Secrets are replaced where they were found, and where the same text holds
+    the same candidate again. Equal words that are no candidates stay, and so
+    do full stops after a secret.
+    """
+    bare = F.rtrim("candidate", F.lit("."))
+    place = F.struct("place", F.struct(F.length("candidate").alias("size"), F.length(bare).alias("bare")))
+    repeated = (judged.groupBy(F.col("key").alias("_key"), F.col("digest").alias("_digest"), bare)
+                .agg(F.bool_or("secret").alias("secret"), F.collect_set(place).alias("places")).filter("secret"))
+    secrets = (repeated.groupBy("_key", "_digest")
+               .agg(F.map_from_entries(F.flatten(F.collect_list("places"))).alias("_secrets")))
+
+    def clean(found: Column) -> Column:
+        """The text between candidates, each piece with what follows it; a candidate ends its match."""
+        def piece(before: Column, place: Column) -> Column:
+            match, secret = F.get(found, place), F.try_element_at(F.col("_secrets"), place)
+            marked = F.concat(F.left(match, F.length(match) - secret["size"]), F.lit(mark),
+                              F.right(match, secret["size"] - secret["bare"]))
+            return F.concat(before, F.coalesce(marked, match, F.lit("")))
+        return F.array_join(F.transform(F.split(text, CANDIDATE, -1), piece), "")
     columns = [F.col(f"`{c}`") for c in docs.columns if c != text]
-    clean = F.aggregate("_secrets", F.col(text), lambda t, s: F.replace(t, s, F.lit(mark)))
     marked = docs.withColumn("_own", F.xxhash64(F.coalesce(F.col(text), F.lit(""))))
+    redacted = let(F.regexp_extract_all(text, F.lit(CANDIDATE), F.lit(0)), clean)
     return (join_counted(marked, secrets, F.col(key).eqNullSafe(F.col("_key")) & (F.col("_own") == F.col("_digest")), "left")
-            .select(*columns, F.when(F.col("_secrets").isNull(), F.col(text)).otherwise(clean).alias(text))
+            .select(*columns, F.when(F.col("_secrets").isNull(), F.col(text)).otherwise(redacted).alias(text))
             .select(*(F.col(f"`{c}`") for c in docs.columns)))
