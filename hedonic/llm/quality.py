@@ -152,19 +152,20 @@ def score_quality(docs: DataFrame, trusted: Column, text: str = "text", language
                   quantile: float = 0.995) -> DataFrame:
     """``docs`` with ``perplexity`` and ``accepted``.
 
-    The model learns from the rows that are ``trusted`` (null: not). A document
-    is accepted if its perplexity is at most the given quantile of the trusted
-    texts' in its language. Texts too short for a perplexity and those in a
+    The model learns from four fifths of the ``trusted`` texts (null: not trusted).
+    A document is accepted if its perplexity is at most the given quantile of the
+    other trusted texts' in its language, which are as new to the model as it is. Texts too short for a perplexity and those in a
     language without trusted text are accepted, since nothing speaks against
     them; a null language is a language of its own. Columns of ``docs`` with
     the names of the new ones are replaced.
     """
-    scores = text_perplexity(docs, trusted, text).select(F.col("digest").alias("_digest"), "perplexity").checkpoint()
+    held_out = F.pmod(text_digest(F.col(text)), F.lit(5)) == 0
+    scores = text_perplexity(docs, trusted & ~held_out, text).select(F.col("digest").alias("_digest"), "perplexity").checkpoint()
 
     def scored(rows: DataFrame) -> DataFrame:
         marked = rows.withColumn("_text", text_digest(F.col(text))).drop("perplexity", "accepted")
         return join_counted(marked, scores, F.col("_text") == F.col("_digest"), "left").drop("_text", "_digest")
-    limits = (scored(docs.filter(trusted).select(text, F.col(language).alias("_language"))).groupBy("_language")
+    limits = (scored(docs.filter(trusted & held_out).select(text, F.col(language).alias("_language"))).groupBy("_language")
               .agg(F.percentile_approx("perplexity", quantile, 10_000).alias("_limit")).checkpoint())
     return (join_counted(scored(docs), limits, F.col(language).eqNullSafe(F.col("_language")), "left")
             .withColumn("accepted", F.coalesce(F.col("perplexity") <= F.col("_limit"), F.lit(True)))
