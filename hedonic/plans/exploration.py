@@ -178,7 +178,7 @@ def hash_split(spark: SparkSession, data_dir: str, seed: int = 42,
 
 def conflicting_resends(spark: SparkSession, data_dir: str) -> DataFrame:
     """Sale Ids delivered with differing contents."""
-    return cleaning.conflicting_resends(Inputs(spark, data_dir).sales)
+    return cleaning.conflicting_resends(tables.balanced(Inputs(spark, data_dir).sales))
 
 
 def unseen_categories(spark: SparkSession, data_dir: str) -> DataFrame:

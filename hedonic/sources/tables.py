@@ -12,6 +12,7 @@ from __future__ import annotations
 from dataclasses import dataclass, replace
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 SALES = "home_sales"
@@ -20,6 +21,8 @@ TEMPLATE = "price_template"
 FEED = "listing_feed"
 SPEC = "column_spec"
 
+TASK_ROWS = 200_000  # rows that one task takes before a wide de-duplication
+
 KEY = "Id"
 LABEL = "SalePrice"
 
@@ -54,20 +57,18 @@ def read_table(spark: SparkSession, data_dir: str, name: str,
 
 
 def balanced(df: DataFrame) -> DataFrame:
-    """Spread a coarse scan over the session's parallelism.
-
-    Parquet splits at row-group boundaries, so a small table stored as one
-    row group is read by a single task and every map-side step after it
-    (hashing, partial aggregation, unpivoting) runs on one core. Large
-    inputs already yield at least as many partitions as there are cores and
-    pass through untouched; only coarse scans get a round-robin exchange.
-    Column pruning and filters still reach the scan below it. Worth it only
-    before heavy per-row work (wide de-duplication, model fitting): the
-    exchange itself costs more than a light scan-and-count saves.
+    """Deal a coarse scan's rows out to more tasks, each with a bounded number of rows.
+
+    Parquet splits at row-group boundaries and by compressed size. A small table is one
+    task, and a large one that compresses well gives tasks of millions of rows, which a wide
+    de-duplication then holds in memory. Counting reads only the files' footers. Rows are
+    dealt by their place, so copies of one row are spread as well. Column pruning and filters still reach the
+    scan below. Worth it only before heavy per-row work (wide de-duplication,
+    model fitting): the exchange itself costs more than a light scan-and-count saves.
     """
-    target = df.sparkSession.sparkContext.defaultParallelism
+    target = max(df.sparkSession.sparkContext.defaultParallelism, -(-df.count() // TASK_ROWS))
     if df.rdd.getNumPartitions() < target:
-        return df.repartition(target)
+        return df.repartition(target, F.monotonically_increasing_id())
     return df
 
 

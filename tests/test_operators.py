@@ -238,3 +238,11 @@ def test_selection_drops_exactly_the_weak_columns(spark, small_dir):
     decisions, pruned = exploration.selection(spark, small_dir, 0.1)
     dropped = {r["column_name"] for r in decisions.collect() if not r["keep"]}
     assert dropped and set(pruned.columns) == set(exploration.Inputs(spark, small_dir).sales.columns) - dropped
+
+
+def test_a_coarse_scan_is_dealt_out_by_rows_and_copies_are_spread(spark, monkeypatch):
+    from hedonic.sources import tables
+    monkeypatch.setattr(tables, "TASK_ROWS", 50)
+    same = spark.range(0, 1000, 1, 8).select(F.lit(7).alias("a"))
+    parts = [len(p) for p in tables.balanced(same).rdd.glom().collect()]
+    assert len(parts) == 20 and sum(parts) == 1000 and max(parts) <= 150
