@@ -9,7 +9,7 @@ from __future__ import annotations
 
 from collections.abc import Iterable, Mapping
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -128,18 +128,31 @@ def prepare_scoring_homes(homes: DataFrame, spec: ColumnSpec) -> DataFrame:
             .transform(lambda d: fill_nulls(d, spec.null_fills)))
 
 
+def contents_digest(df: DataFrame) -> Column:
+    """128 bits that tell the rows of one key apart by all columns (null equals null, NaN equals NaN).
+
+    Steps that need few columns can then drop copies of wide rows without moving these rows.
+    Spark's hash skips nulls, so the places of nulls are hashed as well.
+    """
+    cells = [col(c) for c in df.columns]
+    nulls = F.array(*[c.isNull() for c in cells])
+    return F.struct(F.xxhash64(nulls, *cells).alias("a"), F.xxhash64(F.lit(1), *cells, nulls).alias("b"))
+
+
 def conflicting_resends(sales: DataFrame, key: str = KEY, label: str = LABEL) -> DataFrame:
     """Keys delivered with differing contents, with their copy and version counts.
 
     First collapses exact copies (map-side, so a hot key does not pile up in
-    one task), then counts versions per key.
+    one task), then counts versions per key. Rows are reduced to key, label and a
+    digest before, so no task holds their contents.
     """
-    versions = sales.groupBy(*[col(c) for c in sales.columns]).agg(F.count(F.lit(1)).alias("_n"))
-    return (versions.groupBy(col(key).alias(key))
+    versions = (sales.select(col(key).alias(key), col(label).alias("_label"), contents_digest(sales).alias("_digest"))
+                .groupBy(key, "_label", "_digest").agg(F.count(F.lit(1)).alias("_n")))
+    return (versions.groupBy(key)
             .agg(F.sum("_n").alias("copies"),
                  F.count(F.lit(1)).alias("versions"),
-                 F.min(col(label)).alias("min_price"),
-                 F.max(col(label)).alias("max_price"))
+                 F.min("_label").alias("min_price"),
+                 F.max("_label").alias("max_price"))
             .filter(F.col("versions") >= 2))
 
 

@@ -1,6 +1,7 @@
 """Operators on small tables built here, checked against brute-force answers."""
 
 import math
+import re
 
 import numpy as np
 import pytest
@@ -172,6 +173,16 @@ def test_conflicting_resends_counts_copies_and_versions(spark):
     assert got == {1: (3, 2, 90, 100), 3: (2, 2, 7, 7)}
 
 
+def test_copies_are_told_apart_without_moving_their_contents(spark):
+    df = spark.createDataFrame([(1, 5, "a", None, 0.0), (1, 5, None, "a", 0.0), (2, 5, "b", "c", 0.0), (2, 5, "b", "c", -0.0)],
+                               "Id bigint, SalePrice int, u string, v string, w double")
+    found = cleaning.conflicting_resends(df)
+    assert [tuple(r)[:3] for r in found.collect()] == [(1, 2, 2)]
+    plan = found._jdf.queryExecution().executedPlan().toString()
+    moved = [line for line in plan.splitlines() if "hashpartitioning" in line]
+    assert moved and not any(re.search(r"\b[uvw]#", line) for line in moved)
+
+
 def test_quarantine_reasons(spark):
     df = spark.createDataFrame([(1, "NA"), (2, " 12 "), (3, "1.5"), (4, ""), (5, None), (6, "NULL")],
                                "Id bigint, v string")
