@@ -4,6 +4,7 @@ import datetime as dt
 import random
 
 from hedonic.operators.comparables import nearest_rows
+from hedonic.plans import evidence
 from hedonic.streaming.feed import ATTRIBUTES, FEED_SCHEMA
 from hedonic.streaming.history import listing_periods
 
@@ -42,3 +43,9 @@ def test_late_events_split_periods_and_order_changes_nothing(spark):
     late = [*events, event(9, 7, "revise", 2, 9, YearBuilt=1991)]
     assert periods(late) == periods(late[::-1]) == [
         (1, "active", 100, 1990), (2, "active", 100, 1991), (3, "active", 120, 1991), (5, "withdrawn", 120, 1991)]
+
+
+def test_sales_are_compared_without_moving_their_other_attributes(spark, small_dir):
+    plan = evidence.comparable_sales(spark, small_dir)._jdf.queryExecution().executedPlan().toString()
+    moved = [line for line in plan.splitlines() if "hashpartitioning" in line]
+    assert moved and not any("LotArea#" in line for line in moved)
