@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from hedonic.functions.columns import trimmed
-from hedonic.operators.cleaning import contents_digest, dedup_rows
+from hedonic.operators.cleaning import contents_digest
 from hedonic.operators.comparables import nearest_rows
 from hedonic.plans.common import Inputs
 from hedonic.sources.tables import KEY, LABEL
@@ -22,7 +22,7 @@ def comparable_sales(spark: SparkSession, data_dir: str, k: int = 5) -> DataFram
     inp = Inputs(spark, data_dir)
     group = [F.lower(trimmed(F.col("Neighborhood"))).alias("place"), "OverallQual", "GrLivArea"]
     sales = (inp.sales.select(KEY, LABEL, *group, contents_digest(inp.sales).alias("_contents"))
-             .filter(F.col(LABEL).isNotNull()).transform(dedup_rows).drop("_contents"))
+             .filter(F.col(LABEL).isNotNull()).distinct().drop("_contents"))
     homes = inp.homes.select(KEY, *group).distinct()
     found = nearest_rows(homes, sales, ["place", "OverallQual"], "GrLivArea", [KEY, LABEL], k)
     difference = F.col("near.GrLivArea").cast("long") - F.col("GrLivArea")

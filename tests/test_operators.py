@@ -257,3 +257,19 @@ def test_a_coarse_scan_is_dealt_out_by_rows_and_copies_are_spread(spark, monkeyp
     same = spark.range(0, 1000, 1, 8).select(F.lit(7).alias("a"))
     parts = [len(p) for p in tables.balanced(same).rdd.glom().collect()]
     assert len(parts) == 20 and sum(parts) == 1000 and max(parts) <= 150
+
+
+@pytest.mark.parametrize("sent", [100, 1])
+def test_large_tables_lose_their_copies_without_moving_other_rows(spark, sent):
+    from hedonic.operators.cleaning import dedup_rows
+    rows = [(i, None if i % 3 else "a", float("nan") if i % 2 else -0.0) for i in range(300)]
+    copies = [rows[7]] * 50 + [(8, "a", 0.0), (8, "a", -0.0)] + rows[:5]
+    table = spark.createDataFrame(rows + copies, "id int, name string, size double").repartition(6)
+    left = dedup_rows(table, task_rows=50, sent_hashes=sent)
+    assert left.columns == table.columns
+    found, wanted = (sorted(map(str, d.withColumn("size", F.col("size") + 0.0).collect())) for d in (left, table.distinct()))
+    assert found == wanted and len(found) == 301
+    if sent == 100:
+        again = table.exceptAll(table.distinct()).count()
+        moved = [len(p) for p in left.rdd.glom().collect()]
+        assert again == 56 and len(moved) > 6 and sum(moved[:6]) == 294
