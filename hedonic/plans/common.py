@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from hedonic.functions.columns import unit_hash
 from hedonic.operators import cleaning
 from hedonic.operators.rows import SchemaMismatch
+from hedonic.session import compile_wide_rows
 from hedonic.sources import tables
 from hedonic.sources.tables import KEY, LABEL
 
@@ -21,6 +22,7 @@ class Inputs:
     """Lazy access to one data folder's tables; nothing is read until used."""
 
     def __init__(self, spark: SparkSession, data_dir: str):
+        compile_wide_rows(spark)
         self.spark = spark
         self.data_dir = data_dir
 

@@ -13,6 +13,7 @@ import uuid
 
 from pyspark.sql import SparkSession
 
+METHOD_LIMIT = "spark.sql.codegen.hugeMethodLimit"
 DEFAULT_CONF = {
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.coalescePartitions.enabled": "true",
@@ -43,6 +44,16 @@ def build_session(master: str | None = None, app_name: str = "hedonic",
     return spark
 
 
+def compile_wide_rows(spark: SparkSession) -> None:
+    """Let the JVM compile the code that Spark makes for rows of many columns.
+
+    The JVM only interprets methods of more than 8,000 bytes, which is several times slower.
+    Beyond this limit Spark splits the code into smaller methods. A limit that the session already has stays.
+    """
+    if spark.conf.get(METHOD_LIMIT, None) is None:
+        spark.conf.set(METHOD_LIMIT, "8000")
+
+
 def checkpoint_root(spark: SparkSession) -> str:
     """The shared folder for checkpoints and written intermediate tables.
 
