@@ -1,5 +1,8 @@
 """Jobs on tables of many columns: how often they pass over the rows, and how their code is compiled."""
 
+from types import SimpleNamespace
+
+from hedonic.plans import modeling
 from hedonic.plans.common import Inputs
 from hedonic.session import METHOD_LIMIT
 
@@ -10,3 +13,14 @@ def test_wide_rows_are_compiled_unless_the_session_says_otherwise(spark, small_d
     for session in (fresh, other):
         Inputs(session, small_dir)
     assert (fresh.conf.get(METHOD_LIMIT), other.conf.get(METHOD_LIMIT)) == ("8000", "9000")
+
+
+def test_both_runs_of_a_comparison_take_sales_cleaned_once(spark, small_dir, monkeypatch):
+    given = []
+
+    def submit(spark, data_dir, model_name, root=None, prepared=None):
+        given.append(prepared)
+        return SimpleNamespace(predictions=spark.createDataFrame([(1, 5.0), (2, 7.0)], "Id long, SalePrice float"))
+    monkeypatch.setattr(modeling, "submit", submit)
+    assert modeling.compare_model_runs(spark, small_dir).first()["paired"] == 2
+    assert given[0] is given[1] is not None
