@@ -10,8 +10,11 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
+import numpy as np
+import pyarrow as pa
 from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.feature import StringIndexerModel
+from pyspark.ml.functions import array_to_vector, vector_to_array
 from pyspark.ml.regression import LinearRegression
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -64,6 +67,47 @@ def elastic_net(features_col: str = feats.RECODED, label: str = LABEL, **overrid
                             standardization=True, **settings)
 
 
+def moment_rows(df: DataFrame, features_col: str = feats.RECODED, label: str = LABEL,
+                centre: np.ndarray | None = None) -> tuple[DataFrame, np.ndarray]:
+    """A few rows with the means and covariances of all rows of ``df``, and the means of its features.
+
+    A linear model solved by normal equations, and the squared error of one, depend on nothing else. So
+    one pass over the data serves any number of settings. Features are given as distances from ``centre``,
+    their own means by default; rows to be scored take the centre of the rows that the model was fitted on.
+    """
+    def add(batches):
+        total = 0
+        for b in batches:
+            if len(b):
+                x = b["x"].flatten().to_numpy().reshape(len(b), -1)
+                x = np.column_stack([np.ones(len(b)), x, b["y"].to_numpy()])
+                total = total + x.T @ x
+        if np.ndim(total):
+            yield pa.RecordBatch.from_arrays([pa.array(np.arange(total.size)), pa.array(total.ravel())], ["cell", "sum"])
+
+    # One number for each pair of columns.
+    sums = (df.select(vector_to_array(F.col(features_col)).alias("x"), F.col(label).cast("double").alias("y"))
+            .mapInArrow(add, "cell long, sum double").groupBy("cell").agg(F.sum("sum").alias("sum")).toArrow())
+    schema = f"x array<double>, {label} double"
+    if not len(sums):
+        return df.sparkSession.createDataFrame([], schema).select(array_to_vector("x").alias(features_col), label), centre
+    size = round(len(sums) ** 0.5)
+    total = np.zeros(size * size)
+    total[sums["cell"].to_numpy()] = sums["sum"].to_numpy()
+    total = total.reshape(size, size) / total[0]
+    means = total[0, 1:]
+    spread = total[1:, 1:] - np.outer(means, means)
+    constant = np.diag(spread) <= 1e-12 * np.diag(total)[1:]
+    spread[constant], spread[:, constant] = 0, 0
+    lengths, axes = np.linalg.eigh(spread)
+    axes[constant] = 0
+    steps = (axes * np.sqrt(np.maximum(lengths, 0) * len(lengths))).T
+    centre = means[:-1] if centre is None else centre
+    points = np.concatenate([steps, -steps]) + means - np.append(centre, 0)
+    rows = df.sparkSession.createDataFrame([(p[:-1].tolist(), float(p[-1])) for p in points], schema)
+    return rows.select(array_to_vector("x").alias(features_col), label), centre
+
+
 def category_bins(model: PipelineModel) -> int:
     """The most values any indexed feature can take (seen values plus the spare)."""
     most = 0

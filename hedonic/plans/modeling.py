@@ -230,8 +230,8 @@ def tune_elastic_net(spark: SparkSession, data_dir: str,
 
     Folds come from the same key hash as the split (fold = floor(3h)), so a
     row's fold never depends on partitioning. The feature stages are fitted
-    once per fold on the other folds and reused by every setting; the
-    settings of a fold are fitted concurrently.
+    once per fold on the other folds. One pass over each side of a fold gives the
+    moments that every setting is fitted and scored on, concurrently.
     """
     p = prepare(spark, data_dir)
     parallelism = parallelism or max(2, spark.sparkContext.defaultParallelism)
@@ -243,8 +243,8 @@ def tune_elastic_net(spark: SparkSession, data_dir: str,
         train = rows.filter(F.col("fold") != k)
         valid = rows.filter(F.col("fold") == k)
         stages = feats.fit_features(train, p.features, recode=True)
-        train_v = stages.transform(train).select(feats.RECODED, LABEL).persist(StorageLevel.MEMORY_AND_DISK)
-        valid_v = stages.transform(valid).select(feats.RECODED, LABEL).persist(StorageLevel.MEMORY_AND_DISK)
+        train_v, centre = models.moment_rows(stages.transform(train))
+        valid_v, _ = models.moment_rows(stages.transform(valid), centre=centre)
 
         def run(setting, train_v=train_v, valid_v=valid_v):
             reg, mix = setting
@@ -254,8 +254,6 @@ def tune_elastic_net(spark: SparkSession, data_dir: str,
 
         with ThreadPoolExecutor(max_workers=parallelism) as pool:
             results += list(pool.map(run, grid))
-        train_v.unpersist()
-        valid_v.unpersist()
     table = spark.createDataFrame(results, "reg_param double, elastic_net_param double, fold int, rmse double")
     summary = table.groupBy("reg_param", "elastic_net_param").agg(F.avg("rmse").alias("mean_rmse"))
     best = summary.orderBy("mean_rmse", "reg_param", "elastic_net_param").first()
